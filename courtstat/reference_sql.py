@@ -1,0 +1,5 @@
+"""Placeholder replaced below."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
