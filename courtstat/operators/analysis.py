@@ -10,48 +10,6 @@ from pyspark.sql import functions as F
 from courtstat.operators.aggregate import player_season_totals, season_metrics
 from courtstat.operators.clean import cast_numeric
 
-# The flagship as SQL over a `box_scores` view; used to test the DataFrame
-# version.  A stat reads as a number only when it is plain decimal text.
-PLAYER_SEASON_ANALYSIS_SQL = """
-WITH typed AS (
-  SELECT PLAYER_NAME, Season, Game_ID,
-         {numbers}
-  FROM box_scores
-), totals AS (
-  SELECT PLAYER_NAME, Season,
-         CAST(count(DISTINCT Game_ID) AS BIGINT) AS GamesPlayed,
-         sum(MIN) AS TotalMinutes, sum(PTS) AS TotalPoints, sum(REB) AS TotalRebounds,
-         sum(AST) AS TotalAssists, sum(STL) AS TotalSteals, sum(BLK) AS TotalBlocks,
-         sum(TOV) AS TotalTurnovers, sum(FGM) AS TotalFGM, sum(FGA) AS TotalFGA,
-         sum(FG3M) AS TotalFG3M, sum(FG3A) AS TotalFG3A, sum(FTM) AS TotalFTM,
-         sum(FTA) AS TotalFTA, sum(PF) AS TotalPersonalFouls
-  FROM typed GROUP BY PLAYER_NAME, Season
-)
-SELECT *,
-  CASE WHEN GamesPlayed > 0 THEN TotalMinutes / GamesPlayed ELSE 0.0 END AS MPG,
-  CASE WHEN GamesPlayed > 0 THEN TotalPoints / GamesPlayed ELSE 0.0 END AS PPG,
-  CASE WHEN GamesPlayed > 0 THEN TotalRebounds / GamesPlayed ELSE 0.0 END AS RPG,
-  CASE WHEN GamesPlayed > 0 THEN TotalAssists / GamesPlayed ELSE 0.0 END AS APG,
-  CASE WHEN GamesPlayed > 0 THEN TotalSteals / GamesPlayed ELSE 0.0 END AS SPG,
-  CASE WHEN GamesPlayed > 0 THEN TotalBlocks / GamesPlayed ELSE 0.0 END AS BPG,
-  CASE WHEN GamesPlayed > 0 THEN TotalTurnovers / GamesPlayed ELSE 0.0 END AS TPG,
-  CASE WHEN TotalFGA > 0 THEN TotalFGM / TotalFGA ELSE 0.0 END AS FG_PCT,
-  CASE WHEN TotalFG3A > 0 THEN TotalFG3M / TotalFG3A ELSE 0.0 END AS FG3_PCT,
-  CASE WHEN TotalFTA > 0 THEN TotalFTM / TotalFTA ELSE 0.0 END AS FT_PCT,
-  CASE WHEN 2.0 * (TotalFGA + CAST(0.44 AS DOUBLE) * TotalFTA) > 0
-       THEN TotalPoints / (2.0 * (TotalFGA + CAST(0.44 AS DOUBLE) * TotalFTA)) ELSE 0.0 END AS TS_PCT
-FROM totals
-""".replace(
-    "{numbers}",
-    ",\n         ".join(
-        f"CASE WHEN regexp_matches({c}, '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') "
-        f"THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}"
-        for c in ["MIN", "PTS", "REB", "AST", "STL", "BLK", "TOV", "FGM", "FGA", "FG3M", "FG3A",
-                  "FTM", "FTA", "PF"]
-    ),
-)
-
-
 def player_season_analysis(box_scores: DataFrame) -> DataFrame:
     """Raw string box scores -> the 28-column player-season table.
 
