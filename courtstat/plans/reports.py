@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtstat.operators import analysis as A
-from courtstat.operators import approx, gamelog, games, quality, salary, seasons
+from courtstat.operators import approx, gamelog, games, models, quality, salary, seasons, similarity
 from courtstat.operators.clean import clean_box_scores as _clean
 from courtstat.operators.clean import dedup_box_scores as _dedup
 from courtstat.sources.tables import box_scores, salaries
@@ -191,3 +191,22 @@ def approx_distinct_players_per_season(spark: SparkSession, data_dir: str) -> Da
 
 def approx_ppg_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_ppg_percentiles(_analysis(spark, data_dir))
+
+
+def similar_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_player_seasons(_analysis(spark, data_dir), k=5, min_games=10)
+
+
+def salary_performance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = _analysis(spark, data_dir)
+    return models.salary_performance_model(
+        salary.season_analysis_with_salary(table, salaries(spark, data_dir)), table
+    )
+
+
+def player_archetype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.player_archetype_clusters(_analysis(spark, data_dir))
+
+
+def win_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.win_prediction_model(box_scores(spark, data_dir))
