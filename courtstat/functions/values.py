@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # match and reads as NULL.
 NUMBER_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
+# The only characters plain decimal text can hold.
+NUMBER_CHARS = "0123456789.eE+- "
+
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # 'MMM dd, yyyy' as in 'MAR 09, 2022'; the month abbreviation in any case.
@@ -28,15 +31,23 @@ def _col(c: str | Column) -> Column:
 
 
 def read_number(c: str | Column) -> Column:
-    """The text read as a double, or NULL when it is not a plain number."""
+    """The text read as a double, or NULL when it is not a plain number.
+
+    Text made only of digits, signs, points, exponent marks and spaces is
+    handed to the cast, which rejects malformed combinations; anything else
+    (letters such as 'DNP', 'NaN' or a 'd' suffix, colons, commas) is NULL
+    without casting.  This character test is cheaper than matching
+    NUMBER_PATTERN and accepts the same texts.
+    """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast("double"))
+    plain = F.length(F.translate(c, NUMBER_CHARS, "")) == 0
+    return F.when(plain, F.trim(c).try_cast("double"))
 
 
 def is_unreadable_number(c: str | Column) -> Column:
     """True for non-NULL text that does not read as a number."""
     c = _col(c)
-    return c.isNotNull() & ~c.rlike(NUMBER_PATTERN)
+    return c.isNotNull() & read_number(c).isNull()
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
