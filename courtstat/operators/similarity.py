@@ -47,9 +47,19 @@ def season_z_scores(analysis: DataFrame, min_games: int = 10) -> DataFrame:
 def _block_top_k(k: int):
     zcols = [f"z_{m}" for m in PROFILE]
 
+    def frame(names, season, neighbors, distances) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "PLAYER_NAME": pd.Series(names, dtype=object),
+                "Season": pd.Series([season] * len(names), dtype=object),
+                "neighbor": pd.Series(neighbors, dtype=object),
+                "distance": pd.Series(distances, dtype="float64"),
+            }
+        )
+
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
-            return pd.DataFrame(columns=["PLAYER_NAME", "Season", "neighbor", "distance"])
+            return frame([], None, [], [])
         q = queries[zcols].to_numpy(dtype=np.float64)
         c = candidates[zcols].to_numpy(dtype=np.float64)
         qnames = queries["PLAYER_NAME"].to_numpy()
@@ -78,9 +88,7 @@ def _block_top_k(k: int):
                     out_q.append(name)
                     out_n.append(cnames[j])
                     out_d.append(float(d[j]))
-        return pd.DataFrame(
-            {"PLAYER_NAME": out_q, "Season": season, "neighbor": out_n, "distance": out_d}
-        )
+        return frame(out_q, season, out_n, out_d)
 
     return run
 
