@@ -105,7 +105,9 @@ def _season_batch(store: SeasonStreamStore):
         newer = arrived.join(
             before.select("file_name", F.col("received_at").alias("_prev")), "file_name", "left"
         ).where(F.col("_prev").isNull() | (F.col("received_at") > F.col("_prev"))).drop("_prev")
-        newer = newer.checkpoint()
+        # The micro-batch can be recomputed from the source after a failure, so
+        # persisting (not checkpointing) it is enough to read it several times.
+        newer = newer.persist()
         new_deliveries = newer.select("file_name", "received_at").distinct().withColumn(
             "batch", F.lit(batch)
         )
@@ -121,7 +123,7 @@ def _season_batch(store: SeasonStreamStore):
             )
             .select(*SEASON_KEYS)
             .distinct()
-            .checkpoint()
+            .persist()
         )
         current = _latest(before.unionByName(new_deliveries))
         live = all_rows.join(current, ["file_name", "received_at", "batch"], "left_semi")
@@ -142,18 +144,21 @@ def _season_batch(store: SeasonStreamStore):
         # Record the deliveries last; a replay of this batch rewrites the same
         # partitions and finds the same earlier state.
         overwrite_partitions(new_deliveries, store.deliveries, ["batch"])
+        touched.unpersist()
+        newer.unpersist()
 
     return process
 
 
 def start_season_totals_stream(
-    spark: SparkSession, source: str, store: SeasonStreamStore, files_per_batch: int = 1
+    spark: SparkSession, source: str, store: SeasonStreamStore, files_per_batch: int = 8
 ) -> StreamingQuery:
     """Keep the player-season table of the feed current as deliveries arrive.
 
     A re-delivered file replaces its earlier delivery: the player-seasons of
     both are recomputed from every file's latest delivery.  Updated rows are
-    appended to a changelog keyed by batch.
+    appended to a changelog keyed by batch.  Several arrivals may share a
+    micro-batch; within it, each file's latest delivery wins.
     """
     return (
         read_feed_stream(spark, source, files_per_batch)
