@@ -24,7 +24,8 @@ def season_z_scores(analysis: DataFrame, min_games: int = 10) -> DataFrame:
 
     z = (x - mean) / population deviation over the season's non-NULL values;
     0 when x is NULL or the deviation is 0.  The per-season moments are one row
-    per season label and are broadcast back.
+    per season label; adaptive execution broadcasts them back when their
+    measured size allows.
     """
     base = analysis.where(F.col("PLAYER_NAME").isNotNull() & (F.col("GamesPlayed") >= min_games)).select(
         "PLAYER_NAME", "Season", *PROFILE
@@ -34,7 +35,7 @@ def season_z_scores(analysis: DataFrame, min_games: int = 10) -> DataFrame:
         *[F.avg(m).alias(f"_mu_{m}") for m in PROFILE],
         *[F.stddev_pop(m).alias(f"_sd_{m}") for m in PROFILE],
     )
-    joined = base.join(F.broadcast(moments), F.col("Season").eqNullSafe(F.col("_s")))
+    joined = base.join(moments, F.col("Season").eqNullSafe(F.col("_s")))
     z = {
         f"z_{m}": F.when(
             F.col(m).isNull() | F.col(f"_sd_{m}").isNull() | (F.col(f"_sd_{m}") == 0), F.lit(0.0)

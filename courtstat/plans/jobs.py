@@ -210,8 +210,14 @@ def merge_feed_into_season_table(
         pending.unionByName(replaced), ["file_name", "received_at", "batch"], "left_semi"
     )
     touched = _keys_of(touched_rows).checkpoint()
+    # The touched seasons are a handful of labels; filtering the base rows on
+    # them lets a Season-partitioned base table be read for those seasons only.
+    seasons = [r[0] for r in touched.select("Season").distinct().collect()]
+    in_seasons = F.col("Season").isin([s for s in seasons if s is not None])
+    if None in seasons:
+        in_seasons = in_seasons | F.col("Season").isNull()
     feed_now = current_feed_rows(spark, store).select(*BOX_SCORE_COLUMNS)
-    combined = base_rows.select(*BOX_SCORE_COLUMNS).unionByName(feed_now)
+    combined = base_rows.where(in_seasons).select(*BOX_SCORE_COLUMNS).unionByName(feed_now)
     affected_rows = combined.join(touched, _null_safe_keys(combined, touched), "left_semi")
     recomputed = player_season_analysis(affected_rows)
     current = spark.table(table)
