@@ -47,7 +47,7 @@ def preview_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
 
 
-def _ranked_top(df: DataFrame, partition: str, order, k: int, rank_name: str) -> DataFrame:
+def ranked_top(df: DataFrame, partition: str, order, k: int, rank_name: str) -> DataFrame:
     """Rows whose rank within `partition` is at most k, ties kept.
 
     rank() <= k is planned with a per-partition group limit before the shuffle,
@@ -60,7 +60,7 @@ def _ranked_top(df: DataFrame, partition: str, order, k: int, rank_name: str) ->
 def stat_leaders(df: DataFrame, metric: str = "PPG", k: int = 10, min_games: int = 1) -> DataFrame:
     """Top players of each season for one metric; ties share a rank and are kept."""
     base = df.where((F.col("GamesPlayed") >= min_games) & F.col(metric).isNotNull())
-    ranked = _ranked_top(base, "Season", F.col(metric).desc(), k, "LeaderRank")
+    ranked = ranked_top(base, "Season", F.col(metric).desc(), k, "LeaderRank")
     return ranked.select("Season", "PLAYER_NAME", "GamesPlayed", metric, "LeaderRank")
 
 

@@ -147,3 +147,33 @@ def _team_components(games: DataFrame, max_rounds: int = 50) -> DataFrame:
         if changed == 0:
             break
     return labels
+
+
+def team_season_records(team_games: DataFrame) -> DataFrame:
+    """Wins, losses and point margins per (Season, Team) from rebuilt two-team games.
+
+    A game's result comes from the points its players scored, not from the
+    reported W/L; its season is the smallest Season text of its two lines.
+    Each game contributes one row per side, so the aggregate is a plain
+    grouped sum over twice the number of games.
+    """
+    seasons = team_games.groupBy("Game_ID").agg(F.min("Season").alias("Season"))
+    g = two_team_games(team_games).join(seasons, "Game_ID")
+    sides = g.select(
+        "Season",
+        F.explode(
+            F.array(
+                F.struct(F.col("team_a").alias("Team"), F.col("points_a").alias("pf"), F.col("points_b").alias("pa")),
+                F.struct(F.col("team_b").alias("Team"), F.col("points_b").alias("pf"), F.col("points_a").alias("pa")),
+            )
+        ).alias("s"),
+    ).select("Season", "s.Team", "s.pf", "s.pa")
+    return sides.groupBy("Season", "Team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(F.col("pf") > F.col("pa"), F.lit(1))).alias("wins"),
+        F.count(F.when(F.col("pf") < F.col("pa"), F.lit(1))).alias("losses"),
+        F.count(F.when(F.col("pf") == F.col("pa"), F.lit(1))).alias("ties"),
+        F.sum("pf").alias("points_for"),
+        F.sum("pa").alias("points_against"),
+        (F.sum(F.col("pf") - F.col("pa")) / F.count(F.lit(1))).alias("margin_per_game"),
+    )

@@ -210,3 +210,7 @@ def player_archetype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.win_prediction_model(box_scores(spark, data_dir))
+
+
+def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return games.team_season_records(team_game_totals(spark, data_dir))

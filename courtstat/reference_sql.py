@@ -333,6 +333,18 @@ CAREER_POINT_MILESTONES_SQL = (
 )
 
 
+TEAM_SEASON_RECORDS_SQL = (
+    f"WITH {TEAM_GAMES_CTE}, two AS (SELECT Game_ID, min(Season) AS Season FROM tg GROUP BY Game_ID "
+    "HAVING count(*) = 2 AND count(points) = 2), "
+    "sides AS (SELECT two.Season, a.Team, a.points AS pf, b.points AS pa FROM two "
+    "JOIN tg a ON a.Game_ID = two.Game_ID JOIN tg b ON b.Game_ID = two.Game_ID AND b.Team <> a.Team) "
+    "SELECT Season, Team, count(*) AS games, count(*) FILTER (WHERE pf > pa) AS wins, "
+    "count(*) FILTER (WHERE pf < pa) AS losses, count(*) FILTER (WHERE pf = pa) AS ties, "
+    "sum(pf) AS points_for, sum(pa) AS points_against, sum(pf - pa) / count(*) AS margin_per_game "
+    "FROM sides GROUP BY Season, Team"
+)
+
+
 def _dollars(c: str) -> str:
     s = f"regexp_replace(regexp_replace({c}, '^\\$', ''), ',', '', 'g')"
     return f"(CASE WHEN regexp_matches({s}, '^[0-9]+$') THEN TRY_CAST({s} AS BIGINT) END)"
@@ -360,8 +372,8 @@ FEED_FILE_LATENESS_SQL = (
     f"WITH d AS (SELECT file_name, received_at, {_FILE_DATE} AS game_date, count(*) AS lines, "
     "regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS folder FROM box_score_lines "
     "GROUP BY file_name, received_at) SELECT file_name, received_at, game_date, lines, "
-    "(epoch_us(received_at) - (CAST(game_date - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000) "
-    "/ 3600000000.0 AS hours_late, EXISTS (SELECT 1 FROM d o WHERE o.folder = d.folder "
+    "CAST(epoch_us(received_at) - (CAST(game_date - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000 AS DOUBLE) "
+    "/ CAST(3600000000 AS DOUBLE) AS hours_late, EXISTS (SELECT 1 FROM d o WHERE o.folder = d.folder "
     "AND o.game_date > d.game_date AND o.received_at < d.received_at) AS out_of_order FROM d"
 )
 
@@ -409,6 +421,7 @@ def oracle_queries() -> dict[str, str]:
         "namesake_conflicts": NAMESAKE_CONFLICTS_SQL,
         "team_game_totals": TEAM_GAME_TOTALS_SQL,
         "wl_score_conflicts": WL_SCORE_CONFLICTS_SQL,
+        "team_season_records": TEAM_SEASON_RECORDS_SQL,
         "player_game_log": PLAYER_GAME_LOG_SQL,
         "rolling_scoring_average": ROLLING_SCORING_AVERAGE_SQL,
         "scoring_streaks": SCORING_STREAKS_SQL,
