@@ -146,7 +146,13 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gamelog.game_log(_dedup(box_scores(spark, data_dir)))
+    """The de-duplicated game log, written once to the checkpoint folder.
+
+    Running positions read the log twice (per-date numbering and per-date
+    totals); reading the narrow checkpointed log twice is cheaper than
+    repeating the scan and the de-duplication shuffle of all 29 columns.
+    """
+    return gamelog.game_log(_dedup(box_scores(spark, data_dir))).checkpoint()
 
 
 def player_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
