@@ -13,7 +13,7 @@ from courtstat.operators import analysis as A
 from courtstat.operators import approx, gamelog, games, models, quality, salary, seasons, similarity
 from courtstat.operators.clean import clean_box_scores as _clean
 from courtstat.operators.clean import dedup_box_scores as _dedup
-from courtstat.sources.tables import box_scores, salaries
+from courtstat.sources.tables import box_scores, salaries, spread_small_scan
 
 
 def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,8 @@ def player_season_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(box_scores(spark, data_dir))
+    """Typed rows of the whole export; map-only, so a too-small scan is spread first."""
+    return _clean(spread_small_scan(box_scores(spark, data_dir)))
 
 
 def dedup_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
