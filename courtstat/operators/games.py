@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstat.functions.values import game_date, read_number
+from courtstat.sources.tables import checkpointed
 
 
 def team_game_totals(distinct_rows: DataFrame) -> DataFrame:
@@ -123,12 +124,11 @@ def _team_components(games: DataFrame, max_rounds: int = 50) -> DataFrame:
     """
     pairs = games.select(F.col("team_a").alias("src"), F.col("team_b").alias("dst")).distinct()
     edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.checkpoint()
-    labels = (
+    edges = checkpointed(edges)
+    labels = checkpointed(
         edges.groupBy("src")
         .agg(F.min("dst").alias("_m"))
         .select(F.col("src").alias("Team"), F.least("src", "_m").alias("component"))
-        .checkpoint()
     )
     for _ in range(max_rounds):
         spread = (
@@ -137,10 +137,9 @@ def _team_components(games: DataFrame, max_rounds: int = 50) -> DataFrame:
             .agg(F.min("component").alias("_c"))
             .withColumnRenamed("dst", "Team")
         )
-        updated = (
+        updated = checkpointed(
             labels.join(spread, "Team", "left")
             .select("Team", F.least("component", F.coalesce("_c", "component")).alias("component"))
-            .checkpoint()
         )
         changed = updated.join(labels, ["Team", "component"], "left_anti").limit(1).count()
         labels = updated

@@ -23,7 +23,7 @@ from courtstat.schema import BOX_SCORE_COLUMNS, SEASON_KEYS, warn
 from courtstat.sources import feed
 from courtstat.sources.csv import ingest_box_scores
 from courtstat.sources.sinks import overwrite_partitions, parquet_overwrite, register_table, sql_query
-from courtstat.sources.tables import box_score_lines, box_scores, work_area
+from courtstat.sources.tables import box_score_lines, box_scores, checkpointed, work_area
 
 # ---------------------------------------------------------------- season job
 
@@ -120,7 +120,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, store: FeedStore) -> Data
     fresh = latest.join(committed, "file_name", "left").where(
         F.col("_done").isNull() | (F.col("received_at") > F.col("_done"))
     ).drop("_done")
-    fresh = fresh.checkpoint()
+    fresh = checkpointed(fresh)
     deliveries = fresh.select("file_name", "received_at").distinct()
     if deliveries.isEmpty():
         return spark.createDataFrame([], LOG_SCHEMA)
@@ -198,7 +198,7 @@ def merge_feed_into_season_table(
     latest = _latest_per_file(log)
     applied_latest = _latest_per_file(applied)
     pending = latest.join(applied_latest, ["file_name", "received_at", "batch"], "left_anti")
-    pending = pending.checkpoint()
+    pending = checkpointed(pending)
     if pending.isEmpty():
         return spark.table(table)
     try:
@@ -209,7 +209,7 @@ def merge_feed_into_season_table(
     touched_rows = all_rows.join(
         pending.unionByName(replaced), ["file_name", "received_at", "batch"], "left_semi"
     )
-    touched = _keys_of(touched_rows).checkpoint()
+    touched = checkpointed(_keys_of(touched_rows))
     # The touched seasons are a handful of labels; filtering the base rows on
     # them lets a Season-partitioned base table be read for those seasons only.
     seasons = [r[0] for r in touched.select("Season").distinct().collect()]

@@ -13,7 +13,7 @@ from courtstat.operators import analysis as A
 from courtstat.operators import approx, gamelog, games, models, quality, salary, seasons, similarity
 from courtstat.operators.clean import clean_box_scores as _clean
 from courtstat.operators.clean import dedup_box_scores as _dedup
-from courtstat.sources.tables import box_scores, salaries, spread_small_scan
+from courtstat.sources.tables import box_scores, checkpointed, salaries, spread_small_scan
 
 
 def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     totals); reading the narrow checkpointed log twice is cheaper than
     repeating the scan and the de-duplication shuffle of all 29 columns.
     """
-    return gamelog.game_log(_dedup(box_scores(spark, data_dir))).checkpoint()
+    return checkpointed(gamelog.game_log(_dedup(box_scores(spark, data_dir))))
 
 
 def player_game_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +46,25 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, taken from spark.checkpoint.dir.
 
     Jobs that must write intermediate tables (to cut lineage or keep state)
-    write below it, never into a machine-local temporary folder.
+    write below it.  On a cluster the setting is required; only a local-mode
+    session without one gets a fresh temporary folder, since there the
+    driver's disk is the only disk.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        base = tempfile.mkdtemp(prefix="courtstat-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written to the shared checkpoint folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_area(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
