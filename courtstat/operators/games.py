@@ -115,12 +115,13 @@ def team_elo_ratings(distinct_rows: DataFrame, team_games: DataFrame) -> DataFra
     return ordered.mapInPandas(_elo_partition, "Team string, games bigint, rating double")
 
 
-def _team_components(games: DataFrame, max_rounds: int = 50) -> DataFrame:
+def _team_components(games: DataFrame) -> DataFrame:
     """(Team, component): the smallest team code reachable through played games.
 
-    Min-label propagation over the distinct team pairs; each round's labels are
-    checkpointed to the shared folder so a lost executor never replays the
-    whole iteration.
+    Min-label propagation over the distinct team pairs, run until no label
+    changes (at most the league's diameter plus one rounds); each round's
+    labels are checkpointed to the shared folder so a lost executor never
+    replays the whole iteration.
     """
     pairs = games.select(F.col("team_a").alias("src"), F.col("team_b").alias("dst")).distinct()
     edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -130,7 +131,7 @@ def _team_components(games: DataFrame, max_rounds: int = 50) -> DataFrame:
         .agg(F.min("dst").alias("_m"))
         .select(F.col("src").alias("Team"), F.least("src", "_m").alias("component"))
     )
-    for _ in range(max_rounds):
+    while True:
         spread = (
             edges.join(labels.withColumnRenamed("Team", "src"), "src")
             .groupBy("dst")

@@ -172,6 +172,10 @@ def career_point_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return gamelog.career_point_milestones(_log(spark, data_dir))
 
 
+def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gamelog.player_stints(_log(spark, data_dir))
+
+
 def salary_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.salary_amounts(salaries(spark, data_dir))
 

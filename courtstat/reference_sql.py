@@ -332,6 +332,20 @@ CAREER_POINT_MILESTONES_SQL = (
     "c.career_games FROM c JOIN m ON c.cum - c.pts < m.milestone AND c.cum >= m.milestone"
 )
 
+PLAYER_STINTS_SQL = (
+    f"WITH {LOG_CTE}, n AS (SELECT PLAYER_NAME, Season, Team, game_date, points, "
+    f"row_number() OVER (PARTITION BY PLAYER_NAME, Season ORDER BY {LOG_ORDER}) AS pos FROM log), "
+    "r AS (SELECT *, pos - row_number() OVER (PARTITION BY PLAYER_NAME, Season, Team ORDER BY pos) AS run FROM n), "
+    "s AS (SELECT PLAYER_NAME, Season, Team, min(pos) AS first_game, max(pos) AS last_game, "
+    "min(game_date) AS start_date, max(game_date) AS end_date, count(*) AS games, sum(points) AS points, "
+    "avg(points) AS ppg FROM r GROUP BY PLAYER_NAME, Season, Team, run), "
+    "k AS (SELECT *, row_number() OVER (PARTITION BY PLAYER_NAME, Season ORDER BY first_game) AS stint, "
+    "count(*) OVER (PARTITION BY PLAYER_NAME, Season) AS stints FROM s) "
+    "SELECT PLAYER_NAME, Season, CAST(stint AS INTEGER) AS stint, Team, CAST(first_game AS BIGINT) AS first_game, "
+    "CAST(last_game AS BIGINT) AS last_game, start_date, end_date, CAST(games AS BIGINT) AS games, points, ppg "
+    "FROM k WHERE stints > 1"
+)
+
 
 TEAM_SEASON_RECORDS_SQL = (
     f"WITH {TEAM_GAMES_CTE}, two AS (SELECT Game_ID, min(Season) AS Season FROM tg GROUP BY Game_ID "
@@ -425,6 +439,7 @@ def oracle_queries() -> dict[str, str]:
         "player_game_log": PLAYER_GAME_LOG_SQL,
         "rolling_scoring_average": ROLLING_SCORING_AVERAGE_SQL,
         "scoring_streaks": SCORING_STREAKS_SQL,
+        "player_stints": PLAYER_STINTS_SQL,
         "career_point_milestones": CAREER_POINT_MILESTONES_SQL,
         "salary_amounts": SALARY_AMOUNTS_SQL,
         "team_payroll_by_season": TEAM_PAYROLL_BY_SEASON_SQL,

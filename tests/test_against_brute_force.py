@@ -183,3 +183,12 @@ def test_team_elo_ratings(spark, data_root, scale):
     for team, (n, value) in got.items():
         assert n == played[team]
         assert abs(value - rating[team]) < 1e-9
+
+
+def test_team_components_follow_long_chains(spark):
+    # A chain of 12 teams (label travels one step per round) and a separate pair.
+    chain = [f"T{i:02d}" for i in range(12)]
+    pairs = [(chain[i + 1], chain[i]) for i in range(len(chain) - 1)] + [("Y", "X")]
+    frame = spark.createDataFrame(pairs, "team_a string, team_b string")
+    got = {r.Team: r.component for r in games._team_components(frame).collect()}
+    assert got == {**{t: "T00" for t in chain}, "X": "X", "Y": "X"}
