@@ -264,6 +264,10 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.redelivered_files(box_score_lines(spark, data_dir))
 
 
+
+def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_duplicate_lines(box_score_lines(spark, data_dir))
+
 def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quarantined_lines(feed.latest_deliveries(box_score_lines(spark, data_dir)))
 

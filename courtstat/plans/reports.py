@@ -77,6 +77,10 @@ def relative_true_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.relative_true_shooting(table, seasons.league_season_baselines(table))
 
 
+
+def season_awards_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.season_awards_shortlist(_analysis(spark, data_dir), k=10, min_share=0.5)
+
 def season_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_percentile_ranks(_analysis(spark, data_dir))
 

@@ -130,6 +130,21 @@ MOST_IMPROVED_PLAYERS_SQL = (
     "FROM evo WHERE PPG_CHANGE IS NOT NULL) SELECT * FROM r WHERE ImproveRank <= 10"
 )
 
+SEASON_AWARDS_SHORTLIST_SQL = (
+    f"WITH {ANALYSIS_CTE}, most AS (SELECT Season, max(GamesPlayed) AS most FROM psa GROUP BY Season), "
+    "q AS (SELECT p.*, "
+    + ratio(
+        "TotalPoints + TotalRebounds + TotalAssists + TotalSteals + TotalBlocks - (TotalFGA - TotalFGM) "
+        "- (TotalFTA - TotalFTM) - TotalTurnovers",
+        "GamesPlayed",
+    )
+    + " AS EFF FROM psa p JOIN most m ON p.Season IS NOT DISTINCT FROM m.Season "
+    "WHERE p.GamesPlayed >= 1 AND p.GamesPlayed >= 0.5 * m.most), "
+    "r AS (SELECT Season, PLAYER_NAME, GamesPlayed, PPG, RPG, APG, TS_PCT, EFF, "
+    "CAST(rank() OVER (PARTITION BY Season ORDER BY EFF DESC) AS BIGINT) AS AwardRank "
+    "FROM q WHERE EFF IS NOT NULL) SELECT * FROM r WHERE AwardRank <= 10"
+)
+
 BASELINES_CTE = (
     "base AS (SELECT Season, count(*) AS players, CAST(sum(GamesPlayed) AS BIGINT) AS games, "
     "sum(TotalPoints) AS points, sum(TotalFGA) AS fga, sum(TotalFTA) AS fta, sum(TotalFGM) AS fgm "
@@ -404,6 +419,12 @@ REDELIVERED_FILES_SQL = (
 )
 
 
+FEED_DUPLICATE_LINES_SQL = (
+    "SELECT file_name, received_at, regexp_replace(regexp_replace(line, '\\r$', ''), '^[^,]*,', '') AS text, "
+    "count(*) AS copies, min(line_no) AS first_line_no, max(line_no) AS last_line_no "
+    "FROM box_score_lines GROUP BY ALL HAVING count(*) >= 2"
+)
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> SQL over views named box_scores, box_score_lines, salaries."""
     return {
@@ -418,6 +439,7 @@ def oracle_queries() -> dict[str, str]:
         "career_totals": CAREER_TOTALS_SQL,
         "career_best_season": CAREER_BEST_SEASON_SQL,
         "most_improved_players": MOST_IMPROVED_PLAYERS_SQL,
+        "season_awards_shortlist": SEASON_AWARDS_SHORTLIST_SQL,
         "league_season_baselines": LEAGUE_SEASON_BASELINES_SQL,
         "relative_true_shooting": RELATIVE_TRUE_SHOOTING_SQL,
         "season_percentile_ranks": SEASON_PERCENTILE_RANKS_SQL,
@@ -445,4 +467,5 @@ def oracle_queries() -> dict[str, str]:
         "team_payroll_by_season": TEAM_PAYROLL_BY_SEASON_SQL,
         "feed_file_lateness": FEED_FILE_LATENESS_SQL,
         "redelivered_files": REDELIVERED_FILES_SQL,
+        "feed_duplicate_lines": FEED_DUPLICATE_LINES_SQL,
     }

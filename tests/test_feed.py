@@ -113,6 +113,30 @@ def test_made_up_deliveries(spark):
     assert sorted((r.line_no, r.PTS, r.GAME_DATE) for r in parsed) == [(2, "14", "MAR 09, 2022"), (3, "13", "MAR 09, 2022")]
 
 
+
+def test_duplicate_lines_within_one_delivery(spark):
+    lines = made_up_lines(spark)
+    first = lines.where(F.col("line_no") == 2).orderBy("received_at").first()
+    good = first.line
+    # The first delivery gets the same player line again under another index,
+    # and its header once more, as where two files were concatenated.
+    extra = spark.createDataFrame(
+        [(first.file_name, 4, first.received_at, "1" + good[1:]), (first.file_name, 5, first.received_at, SOURCE_HEADER)],
+        lines.schema,
+    )
+    got = sorted(
+        (r.received_at, r.text, r.copies, r.first_line_no, r.last_line_no)
+        for r in feed.feed_duplicate_lines(lines.unionByName(extra)).collect()
+    )
+    # The CR-terminated copy counts as the same text; the second delivery repeats
+    # nothing of its own, and lines shared between deliveries do not count.
+    assert got == sorted(
+        [
+            (first.received_at, good[2:], 3, 2, 4),
+            (first.received_at, SOURCE_HEADER[1:], 2, 1, 5),
+        ]
+    )
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_feed_parsing_matches_line_by_line_reference(spark, data_root, scale):
     _check(spark, box_score_lines(spark, str(data_root / scale)))
