@@ -20,7 +20,7 @@ from frames import rows_of
 
 
 def parse_line(text):
-    """Reference CSV splitter: returns the fields, or None for an unclosed quote."""
+    """Brute-force CSV splitter: returns the fields, or None for an unclosed quote."""
     fields, cur, i, quoted, at_start = [], [], 0, False, True
     while i < len(text):
         ch = text[i]
