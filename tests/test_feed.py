@@ -138,7 +138,7 @@ def test_duplicate_lines_within_one_delivery(spark):
     )
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_feed_parsing_matches_line_by_line_reference(spark, data_root, scale):
+def test_feed_parsing_matches_plain_line_by_line_parse(spark, data_root, scale):
     _check(spark, box_score_lines(spark, str(data_root / scale)))
 
 

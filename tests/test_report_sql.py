@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from courtstat.plans import jobs, reports
-from courtstat.reference_sql import oracle_queries
+from courtstat.plans.report_sql import oracle_queries
 from frames import assert_same, duck
 
 NAMES = sorted(oracle_queries())
