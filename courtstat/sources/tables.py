@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +41,15 @@ def salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, taken from spark.checkpoint.dir.
+    """The cluster's shared folder, named by spark.checkpoint.dir.
 
-    Jobs that must write intermediate tables (to cut lineage or keep state)
-    write below it.  On a cluster the setting is required; only a local-mode
-    session without one gets a fresh temporary folder, since there the
-    driver's disk is the only disk.
+    Jobs that must write intermediate tables (to cut lineage or keep state) write
+    below it, since every executor has to reach them.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-        base = tempfile.mkdtemp(prefix="courtstat-")
+        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
@@ -66,8 +61,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def work_area(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder below the shared folder for one run."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A path for a new folder below the shared folder, for the tables of one run."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
