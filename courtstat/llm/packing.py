@@ -14,19 +14,19 @@ no padding.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 1_200_000
+CACHED_PIECES = 1_200_000
 POOL = 1024
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -63,56 +63,46 @@ class Piece:
         return head, Piece(self.doc_id, self.start + length, self.ids[4 * length :], self.doc_tokens, self.prompt)
 
 
-#: How the tokenizer splits a lower-cased word, and the words whose lower case needs no other rule.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-PLAIN = regex.compile(r"[!-;=-~À-įı-ɏ]+")
+#: How the tokenizer splits a lower-cased text of Latin letters, digits and marks, and what such a text consists of.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ž]+|[0-9²³¹¼½¾]|[^\sa-zªµºß-öø-ž0-9²³¹¼½¾]+")
+OTHER = re.compile(r"[^\t\n\r -;=-~¡-įı-ž‐-‧‰-⁞€]")
 
 
-class WordIds(dict):
-    """Token ids by word, as little-endian 32-bit integers.
+class PieceIds(dict):
+    """Token ids by piece of text, as little-endian 32-bit integers.
 
-    The tokenizer drops white space and never joins what it separates, so a text's
-    ids are those of its words in a row. Most words recur, and most new ones differ
-    from known ones in punctuation only, so both words and their pieces are kept.
+    The tokenizer drops white space and never joins pieces, so a text's ids are those
+    of its pieces in a row. Most pieces recur; each is encoded once. Texts with other
+    characters, whose lower or composed form needs more rules, go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_PIECES:
             self.clear()
-            self.pieces.clear()
-        if PLAIN.fullmatch(word):
-            found = b"".join(map(self._piece, PIECES.findall(word.lower())))
-        else:
-            found = _binary(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = found
-        return found
-
-    def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            as_bytes = piece if piece.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
-            self.pieces[piece] = found = _binary([t.id for t in self.tokenizer.model.tokenize(as_bytes)])
+        as_bytes = piece if piece.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
+        self[piece] = found = _binary([t.id for t in self.tokenizer.model.tokenize(as_bytes)])
         return found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        if OTHER.search(text):
+            return _binary(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self.__getitem__, PIECES.findall(text.lower())))
 
 
 def _binary(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-_encoders: dict[str, WordIds] = {}
+_encoders: dict[str, PieceIds] = {}
 
 
-def _encoder(path: str) -> WordIds:
+def _encoder(path: str) -> PieceIds:
     """One for each Python worker, kept for its later tasks."""
     if path not in _encoders:
-        _encoders[path] = WordIds(path)
+        _encoders[path] = PieceIds(path)
     return _encoders[path]
 
 
