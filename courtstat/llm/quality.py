@@ -30,7 +30,7 @@ def mean_log_ratio(hashes: Column, ratios: Column) -> Column:
     def add(a: Column, h: Column) -> Column:
         return F.struct(h.alias("last"), (a["sum"] + F.get(ratios, bucket(h)) + F.get(ratios, bucket(a["last"], h))).alias("sum"))
 
-    return F.aggregate(hashes, start, add, lambda a: a["sum"]) / F.greatest(F.size(hashes), F.lit(1))
+    return let(hashes, lambda h: F.aggregate(h, start, add, lambda a: a["sum"]) / F.greatest(F.size(h), F.lit(1)))
 
 
 def repeated_words(hashes: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -53,7 +53,7 @@ def repeated_words(hashes: Column, window: int = REPEAT_WINDOW) -> Column:
         new = F.transform(at, lambda p, i: F.least(F.coalesce(F.get(at, i + 1) - p, F.lit(window)), F.lit(window)))
         return F.aggregate(new, F.lit(0), lambda a, b: a + b)
 
-    return F.when(F.size(hashes) > window, covered(hashes)).otherwise(0).cast("long")
+    return let(hashes, lambda h: F.when(F.size(h) > window, covered(h)).otherwise(0)).cast("long")
 
 
 def word_statistics(docs: DataFrame, ratios: Column) -> DataFrame:
