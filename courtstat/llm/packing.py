@@ -18,6 +18,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,14 +97,10 @@ def _binary(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-_encoders: dict[str, PieceIds] = {}
-
-
-def _encoder(path: str) -> PieceIds:
-    """One for each Python worker, kept for its later tasks."""
-    if path not in _encoders:
-        _encoders[path] = PieceIds(path)
-    return _encoders[path]
+@lru_cache(maxsize=1)
+def piece_ids(path: str) -> PieceIds:
+    """The ids that a Python worker has collected, kept for its later tasks."""
+    return PieceIds(path)
 
 
 def pack_pieces(pieces: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
@@ -169,7 +166,7 @@ def _powers_of_two(sequence: list[Piece]) -> Iterator[list[Piece]]:
 
 def _packer(tokenizer: str, limits: Limits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder, end = _encoder(tokenizer), END_OF_DOCUMENT.to_bytes(4, "little")
+        encoder, end = piece_ids(tokenizer), END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
             for doc_id, text, prompt in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 head = encoder.encode(prompt or "")
