@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtstat.sources.tables import checkpointed
 
 #: Pages of a host that each of its pages is compared with.
-REFERENCES = 2
+REFERENCES = 4
 MAX_BROADCAST_BYTES = 64 << 20
 SCHEMA = "page_id long, url string, text string"
 
@@ -46,9 +46,10 @@ class Element:
         return " ".join(p if isinstance(p, str) else p.text() for p in self.parts)
 
     def children(self) -> list[Element]:
-        """Child elements; of neighbours with the same label, such as paragraphs, the first stands for all."""
+        """Child elements; of neighbours with the same label, such as paragraphs, the first and last stand for all."""
         found = [p for p in self.parts if not isinstance(p, str) and not p.aside and p.tag in BLOCKS]
-        return [c for i, c in enumerate(found) if not i or c.label != found[i - 1].label]
+        labels = [None, *(c.label for c in found), None]
+        return [c for i, c in enumerate(found) if not labels[i] == c.label == labels[i + 2]]
 
 
 class _Builder(HTMLParser):
@@ -153,7 +154,10 @@ def main_text(page: Element, template: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-_parsed = lru_cache(maxsize=64)(parse)
+@lru_cache(maxsize=64)
+def parse_once(html: str) -> Element:
+    """parse() for pages that many others are compared with."""
+    return parse(html)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +165,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, others in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
             page = parse(html or "")
-            texts.append(main_text(page, template_elements(page, [_parsed(o) for o in others or [] if o])))
+            texts.append(main_text(page, template_elements(page, [parse_once(o) for o in others or [] if o])))
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

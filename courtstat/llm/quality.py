@@ -17,6 +17,8 @@ from courtstat.llm.text import let, packed, words
 
 BUCKETS = 8192
 TRUSTED_DOCUMENTS = 20_000
+#: Trusted text is taken to have so many more n-grams, spread as in the whole corpus.
+PRIOR_NGRAMS = 100
 THRESHOLD = -0.2
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -121,7 +123,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     ratios = [0.0] * BUCKETS
     if n_trusted:
         for r in counts:
-            target, raw = (r["trusted"] + 1) / (n_trusted + BUCKETS), (r["all"] + 1) / (n_all + BUCKETS)
+            raw = r["all"] / n_all
+            target = (r["trusted"] + PRIOR_NGRAMS * raw) / (n_trusted + PRIOR_NGRAMS)
             ratios[r["bucket"]] = math.log(target / raw)
     return ratios
 
