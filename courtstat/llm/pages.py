@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from courtstat.sources.tables import checkpointed
 #: Pages of a host that each of its pages is compared with.
 REFERENCES = 4
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_IDS = 1_000_000
 SCHEMA = "page_id long, url string, text string"
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -42,8 +43,9 @@ class Element:
     aside: bool = False
     parts: list[Element | str] = field(default_factory=list)
 
+    @cached_property
     def text(self) -> str:
-        return " ".join(p if isinstance(p, str) else p.text() for p in self.parts)
+        return " ".join(p if isinstance(p, str) else p.text for p in self.parts)
 
     def children(self) -> list[Element]:
         """Child elements; of neighbours with the same label, such as paragraphs, the first and last stand for all."""
@@ -113,10 +115,10 @@ def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
 
 def template_elements(page: Element, others: list[Element]) -> set[int]:
     """The elements, by id(), whose text another page has in the same place. Copies of the whole page don't count."""
-    text, same = page.text(), set()
+    text, same = page.text, set()
     for other in others:
-        if other.text() != text:
-            same |= {id(x) for x, y in align(page, other)[1] if x.tag not in PROSE and x.text() == y.text()}
+        if other.text != text:
+            same |= {id(x) for x, y in align(page, other)[1] if x.tag not in PROSE and x.text == y.text}
     return same
 
 
@@ -182,8 +184,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    drawn = [F.min_by("html", F.xxhash64(F.lit(k), "page_id")) for k in range(REFERENCES)]
-    references = checkpointed(pages.groupBy("host").agg(F.array(*drawn).alias("others")))
+    drawn = [F.min_by("page_id", F.xxhash64(F.lit(k), "page_id")) for k in range(REFERENCES)]
+    chosen = checkpointed(pages.groupBy("host").agg(F.array_distinct(F.array(*drawn)).alias("ids")).select("host", F.explode("ids").alias("page_id")))
+    few = F.broadcast(chosen) if chosen.count() <= MAX_BROADCAST_IDS else chosen
+    references = checkpointed(pages.join(few, ["host", "page_id"]).groupBy("host").agg(F.collect_set("html").alias("others")))
     n_bytes = references.agg(F.sum(F.octet_length(F.array_join("others", "")))).first()[0] or 0
     side = F.broadcast(references) if n_bytes <= MAX_BROADCAST_BYTES else references
     return pages.join(side, "host", "left").select("page_id", "url", "html", "others").mapInArrow(_extract, SCHEMA)
