@@ -80,18 +80,6 @@ def shooting_shares(df: DataFrame) -> DataFrame:
     return df.withColumns(shares) if shares else df
 
 
-def season_fg_pct(df: DataFrame) -> DataFrame:
-    return df.withColumn("FG_PCT", safe_ratio("TotalFGM", "TotalFGA"))
-
-
-def season_fg3_pct(df: DataFrame) -> DataFrame:
-    return df.withColumn("FG3_PCT", safe_ratio("TotalFG3M", "TotalFG3A"))
-
-
-def season_ft_pct(df: DataFrame) -> DataFrame:
-    return df.withColumn("FT_PCT", safe_ratio("TotalFTM", "TotalFTA"))
-
-
 def true_shooting_pct(df: DataFrame) -> DataFrame:
     """TS_PCT = TotalPoints / (2 * (TotalFGA + 0.44 * TotalFTA)), guarded."""
     missing = [c for c in TS_INPUTS if c not in df.columns]

@@ -284,7 +284,7 @@ def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_totals_as_of_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season table as known at 2022-04-15 00:00 UTC."""
     return season_totals_as_of(
-        box_scores(spark, data_dir), box_score_lines(spark, data_dir), "2022-04-15 00:00:00"
+        box_scores(spark, data_dir), box_score_lines(spark, data_dir), "2022-04-15 00:00:00+00:00"
     )
 
 

@@ -362,8 +362,14 @@ PLAYER_STINTS_SQL = (
 )
 
 
+_DISTINCT_ROWS = "(SELECT DISTINCT * FROM box_scores)"
+_PADDED_ROWS = (
+    "(SELECT * REPLACE (CASE WHEN length(Game_ID) < 10 THEN lpad(Game_ID, 10, '0') ELSE Game_ID END AS Game_ID) "
+    f"FROM {_DISTINCT_ROWS})"
+)
+
 TEAM_SEASON_RECORDS_SQL = (
-    f"WITH {TEAM_GAMES_CTE}, two AS (SELECT Game_ID, min(Season) AS Season FROM tg GROUP BY Game_ID "
+    f"WITH {TEAM_GAMES_CTE.replace(_DISTINCT_ROWS, _PADDED_ROWS)}, two AS (SELECT Game_ID, min(Season) AS Season FROM tg GROUP BY Game_ID "
     "HAVING count(*) = 2 AND count(points) = 2), "
     "sides AS (SELECT two.Season, a.Team, a.points AS pf, b.points AS pa FROM two "
     "JOIN tg a ON a.Game_ID = two.Game_ID JOIN tg b ON b.Game_ID = two.Game_ID AND b.Team <> a.Team) "

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtstat.functions.values import padded_game_id
 from courtstat.operators import analysis as A
 from courtstat.operators import approx, gamelog, games, models, quality, salary, seasons, similarity
 from courtstat.operators.clean import clean_box_scores as _clean
 from courtstat.operators.clean import dedup_box_scores as _dedup
-from courtstat.sources.tables import box_scores, checkpointed, salaries, spread_small_scan
+from courtstat.sources.tables import box_scores, checkpointed, salaries
 
 
 def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,8 @@ def player_season_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the whole export; map-only, so a too-small scan is spread first."""
-    return _clean(spread_small_scan(box_scores(spark, data_dir)))
+    """Typed rows of the whole export; map-only."""
+    return _clean(box_scores(spark, data_dir))
 
 
 def dedup_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,4 +229,6 @@ def win_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return games.team_season_records(team_game_totals(spark, data_dir))
+    """Ids that lost their leading zeros are padded first, so that a game's rows stay together."""
+    rows = _dedup(box_scores(spark, data_dir)).withColumn("Game_ID", padded_game_id("Game_ID"))
+    return games.team_season_records(games.team_game_totals(rows))

@@ -27,32 +27,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Publish a Parquet folder under a table name, or refresh an existing one.
+    """Publish a Parquet folder under a table name, in place of what the name stood for.
 
-    Re-registering a table whose files were overwritten must refresh the cached
-    file listing, otherwise reads fail on files that no longer exist.
+    The entry is made anew each time, so that it has the folder's present columns
+    and files. Dropping the old entry leaves its files alone.
     """
     if spark.catalog.tableExists(name):
-        location = _location(spark, name)
-        if location is not None and location.rstrip("/") != _qualified(spark, path).rstrip("/"):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table with files of its own; choose another name")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path
-    return "file:" + path
-
-
 def sql_query(spark: SparkSession, sql: str, args: Mapping[str, Any] | None = None) -> DataFrame:
     """Ad-hoc SQL over registered tables, with named parameters (:name)."""
     return spark.sql(sql, args=dict(args) if args else None)

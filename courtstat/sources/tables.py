@@ -16,22 +16,6 @@ def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "box_scores")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cores when the scan yields too few splits.
-
-    A Parquet file with a single row group is read by one task.  For map-only
-    work with wide output (typing every column of every row) that task would
-    also do all the per-row work alone.  When the scan has at most half as
-    many partitions as the default parallelism, the rows are spread first; a
-    large, well-split input is returned unchanged, so no shuffle is added at
-    scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def box_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "box_score_lines")
 

@@ -227,12 +227,19 @@ def start_team_points_stream(
     def sink(updates: DataFrame, batch_id: int) -> None:
         overwrite_partitions(updates.withColumn("batch", F.lit(_batch_id(batch_id))), store.updates, ["batch"])
 
-    return (
-        per_team.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", store.checkpoint)
-        .start()
-    )
+    # With several stateful operators allowed, Spark filters late rows by the watermark of the batch before.
+    several = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(several, "true")
+    spark.conf.set(several, "false")
+    try:
+        return (
+            per_team.writeStream.outputMode("update")
+            .foreachBatch(sink)
+            .option("checkpointLocation", store.checkpoint)
+            .start()
+        )
+    finally:
+        spark.conf.set(several, before)
 
 
 def current_team_points(spark: SparkSession, store: TeamPointsStore) -> DataFrame:

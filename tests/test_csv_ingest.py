@@ -12,6 +12,7 @@ from courtstat.operators.analysis import player_season_analysis
 from courtstat.plans.jobs import season_analysis_job
 from courtstat.schema import ANALYSIS_COLUMNS, BOX_SCORE_COLUMNS, SOURCE_HEADER, TOTALS_COLUMNS, DataWarning
 from courtstat.sources.csv import csv_scan_raw, csv_skip_header, ingest_box_scores
+from courtstat.sources.sinks import parquet_overwrite, register_table
 from test_golden import GOLDEN_ROWS
 
 
@@ -139,3 +140,30 @@ def test_job_keeps_previous_output_on_bad_input(spark, tmp_path):
         kept = season_analysis_job(spark, bad, out, "guarded_season")
     assert kept.count() == 8
     assert spark.read.parquet(out).count() == 8
+
+
+def test_one_file_of_another_width_discards_the_folder(spark, tmp_path):
+    """Made-up files: one lacks the last field, in its header too."""
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    for name, width in (("a.csv", 29), ("b.csv", 28)):
+        header = "," + ",".join(BOX_SCORE_COLUMNS[1:width])
+        (folder / name).write_text(header + "\n" + ",".join(map(str, range(width))) + "\n")
+    with pytest.warns(UserWarning, match="b.csv"):
+        found = ingest_box_scores(spark, str(folder))
+    assert not found.ok and found.rows.isEmpty()
+
+
+def test_doubled_quotes_inside_a_field(spark, tmp_path):
+    values = ["0", "2021-22", "1", '"Ron ""Ace"", Jr."', *["x"] * 25]
+    path = tmp_path / "quotes.csv"
+    path.write_text("," + ",".join(BOX_SCORE_COLUMNS[1:]) + "\n" + ",".join(values) + "\n")
+    row = ingest_box_scores(spark, str(path)).rows.first()
+    assert row["PLAYER_NAME"] == 'Ron "Ace", Jr.' and row["VIDEO_AVAILABLE"] == "x"
+
+
+def test_a_republished_table_shows_its_present_columns(spark, tmp_path):
+    for columns in (["a", "b"], ["a"]):
+        parquet_overwrite(spark.createDataFrame([(1, 2)], "a int, b int").select(*columns), str(tmp_path / "t"))
+        assert register_table(spark, "republished", str(tmp_path / "t")).columns == columns
+    spark.sql("DROP TABLE republished")
