@@ -99,12 +99,13 @@ def team_elo_ratings(distinct_rows: DataFrame, team_games: DataFrame) -> DataFra
     leagues (connected components of the who-played-whom graph, found with a
     few label-propagation rounds over the small team-pair table).  Each league's
     games are range-partitioned to one task and sorted there (a spillable
-    sort); the sequential update then streams through them.
+    sort); the sequential update then streams through them.  The games are
+    checkpointed, since both the search for leagues and the update read them.
     """
     dated = distinct_rows.where(F.col("Game_ID").isNotNull()).groupBy("Game_ID").agg(
         F.min(game_date("GAME_DATE")).alias("game_date")
     )
-    games = two_team_games(team_games).join(dated, "Game_ID").where(F.col("game_date").isNotNull())
+    games = checkpointed(two_team_games(team_games).join(dated, "Game_ID").where(F.col("game_date").isNotNull()))
     league = _team_components(games)
     ordered = (
         games.join(league.withColumnRenamed("Team", "team_a"), "team_a")

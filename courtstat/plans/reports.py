@@ -147,7 +147,9 @@ def wl_score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _dedup(box_scores(spark, data_dir))
+    """Elo ratings. The de-duplicated rows are written once, in the columns that dates and scores need."""
+    columns = ["Game_ID", "GAME_DATE", "Season", "Team", "PTS", "WL"]
+    rows = checkpointed(_dedup(box_scores(spark, data_dir)).select(*columns))
     return games.team_elo_ratings(rows, games.team_game_totals(rows))
 
 

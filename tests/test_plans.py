@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from courtstat.operators.analysis import filter_analysis, player_season_analysis, stat_leaders
+from courtstat.operators.seasons import season_percentile_ranks
+from courtstat.plans import reports
 from courtstat.plans.jobs import publish_season_table
 from courtstat.sources.tables import box_scores, work_area
 
@@ -32,3 +34,16 @@ def test_dashboard_filter_reaches_the_scan(spark, data_root):
 def test_leaders_limit_each_season_before_the_shuffle(spark, data_root):
     df = stat_leaders(player_season_analysis(box_scores(spark, str(data_root / "sf0.01"))), "PPG", k=10)
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_percentiles_and_ratings_read_the_box_scores_once(spark, data_root):
+    for report in (reports.season_percentile_ranks, reports.team_elo_ratings):
+        assert "FileScan" not in _plan(report(spark, str(data_root / "sf0.01")))
+
+
+def test_percentile_ranks_count_smaller_values(spark):
+    rows = [("a", "2020-21", 1, 5.0), ("b", "2020-21", 2, 7.0), ("c", "2020-21", 2, 7.0), ("d", "2020-21", 3, 9.0),
+            ("e", "2020-21", 1, None), ("f", "2021-22", 1, 3.0), ("g", "2020-21", 0, 1.0)]
+    table = spark.createDataFrame(rows, "PLAYER_NAME string, Season string, GamesPlayed long, PPG double")
+    got = {r.PLAYER_NAME: r.PPG_PCTL for r in season_percentile_ranks(table, metrics=("PPG",)).collect()}
+    assert got == {"a": 0.0, "b": 1 / 3, "c": 1 / 3, "d": 1.0, "e": None, "f": 0.0}
