@@ -123,19 +123,21 @@ def template_elements(page: Element, others: list[Element]) -> set[int]:
 
 
 def main_text(page: Element, template: set[int]) -> str:
-    """The blocks of the element with most of the filled-in text, joined by line ends."""
+    """The blocks of the article or main elements with most of the filled-in text, or else of the page, joined by line ends."""
 
     def filled(e: Element) -> int:
         return 0 if e.aside or id(e) in template else sum(len(p) if isinstance(p, str) else filled(p) for p in e.parts)
 
-    def named(e: Element) -> Iterator[Element]:
-        for p in e.parts:
-            if not isinstance(p, str) and not p.aside:
-                yield from [p] if p.tag in ("article", "main") else named(p)
+    def named(e: Element) -> Iterator[list[Element]]:
+        """The outermost article and main elements; those with the same parent belong together."""
+        inner = [p for p in e.parts if not isinstance(p, str) and not p.aside]
+        if together := [p for p in inner if p.tag in ("article", "main")]:
+            yield together
+        for p in inner:
+            if p.tag not in ("article", "main"):
+                yield from named(p)
 
-    top = max(named(page), key=filled, default=page)
-    while inner := [p for p in top.parts if not isinstance(p, str) and p.tag in SECTIONS and 10 * filled(p) > 9 * filled(top) > 0]:
-        top = inner[0]
+    tops = max(named(page), key=lambda es: sum(map(filled, es)), default=[page])
     blocks = [[]]
 
     def walk(e: Element) -> None:
@@ -151,7 +153,9 @@ def main_text(page: Element, template: set[int]) -> str:
                 if p.tag in BLOCKS:
                     blocks.append([])
 
-    walk(top)
+    for top in tops:
+        walk(top)
+        blocks.append([])
     lines = (" ".join("".join(b).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
 

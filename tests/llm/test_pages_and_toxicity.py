@@ -23,6 +23,13 @@ def test_main_text(spark):
     assert got == {i: f"Title {i}\nFirst {i}é more\nSecond & last {i}" for i in range(6)} | {7: "", 8: "", 9: "Text"}
 
 
+def test_headings_and_all_articles_are_kept():
+    """Made-up pages: what stands beside a long section is main text too."""
+    long = "word " * 200
+    assert pages.main_text(pages.parse(f"<article><h1>Title</h1><div>{long}</div></article>"), set()) == f"Title\n{long.strip()}"
+    assert pages.main_text(pages.parse("<body><article>First one</article><article>Second</article>"), set()) == "First one\nSecond"
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     rows = [(i, "http://a.example/", "<article><p>Same text</article>") for i in range(5)]
     got = pages.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
