@@ -1,9 +1,8 @@
 """The main text of web pages, found by comparing pages of the same host.
 
-Pages of a host share a template. A page's element tree is aligned with those of other
-pages of its host by simple tree matching: elements that agree in text belong to the
-template, and those that differ are slots that the template fills. The main text is in
-the element that holds most of what is filled in.
+Pages of a host share a template. An element belongs to it if its text recurs in the
+same place of the layout around different articles; all pages of the host are counted.
+The main text is in the article or main element that holds most of the rest.
 """
 
 from __future__ import annotations
@@ -11,19 +10,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstat.sources.tables import checkpointed
 
-#: Pages of a host that each of its pages is compared with.
-REFERENCES = 4
-MAX_BROADCAST_BYTES = 64 << 20
-MAX_BROADCAST_IDS = 1_000_000
+#: Strings at least this part as long as a page's longest tell its article from others; adverts are shorter.
+TELLING_PART = 0.25
+MAX_BROADCAST_ELEMENTS = 4_000_000
 SCHEMA = "page_id long, url string, text string"
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -43,16 +42,6 @@ class Element:
     aside: bool = False
     parts: list[Element | str] = field(default_factory=list)
 
-    @cached_property
-    def text(self) -> str:
-        return " ".join(p if isinstance(p, str) else p.text for p in self.parts)
-
-    def children(self) -> list[Element]:
-        """Child elements; of neighbours with the same label, such as paragraphs, the first and last stand for all."""
-        found = [p for p in self.parts if not isinstance(p, str) and not p.aside and p.tag in BLOCKS]
-        labels = [None, *(c.label for c in found), None]
-        return [c for i, c in enumerate(found) if not labels[i] == c.label == labels[i + 2]]
-
 
 class _Builder(HTMLParser):
     """Builds the tree, closing what the page leaves open."""
@@ -98,28 +87,35 @@ def parse(html: str) -> Element:
     return builder.open[0]
 
 
-def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching: the most elements of two trees that pair up in order, and these pairs."""
-    if a.label != b.label:
-        return 0, []
-    xs, ys = a.children(), b.children()
-    best: list[tuple[int, list]] = [(0, [])] * (len(ys) + 1)
-    for x in xs:
-        row = [(0, [])]
-        for j, y in enumerate(ys):
-            n, pairs = align(x, y)
-            row.append(max(best[j + 1], row[j], (best[j][0] + n, [*best[j][1], *pairs]) if n else (0, []), key=lambda r: r[0]))
-        best = row
-    return best[-1][0] + 1, [(a, b), *best[-1][1]]
-
+def layout(page: Element) -> tuple[list[tuple[Element, int, int, int]], list[str]]:
+    """(element, hash of its place and text, first string, end) of a page's sections, and the page's strings."""
+    found, strings = [], []
 
-def template_elements(page: Element, others: list[Element]) -> set[int]:
-    """The elements, by id(), whose text another page has in the same place. Copies of the whole page don't count."""
-    text, same = page.text, set()
-    for other in others:
-        if other.text != text:
-            same |= {id(x) for x, y in align(page, other)[1] if x.tag not in PROSE and x.text == y.text}
-    return same
+    def walk(e: Element, place: int) -> None:
+        place, first = xxhash.xxh64_intdigest(e.label, place), len(strings)
+        for p in e.parts:
+            if not isinstance(p, str):
+                if not p.aside:
+                    walk(p, place)
+            elif text := " ".join(p.split()):
+                strings.append(text)
+        if e.tag in BLOCKS - PROSE and len(strings) > first:
+            found.append((e, xxhash.xxh64_intdigest("\n".join(strings[first:]), place), first, len(strings)))
+
+    walk(page, 0)
+    return found, strings
+
+
+def surroundings(page: Element) -> Iterator[tuple[int, int]]:
+    """(element, article) hashes: each section of a page, and the long strings around it. Those without any are left out."""
+    found, strings = layout(page)
+    least = TELLING_PART * max(map(len, strings), default=0)
+    sums = [0]
+    for s in strings:
+        sums.append(sums[-1] + (xxhash.xxh64_intdigest(s) if len(s) >= least else 0))
+    for _, element, first, end in found:
+        if article := sums[-1] - sums[end] + sums[first]:
+            yield element, article % 2**64
 
 
 def main_text(page: Element, template: set[int]) -> str:
@@ -160,18 +156,24 @@ def main_text(page: Element, template: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-@lru_cache(maxsize=64)
-def parse_once(html: str) -> Element:
-    """parse() for pages that many others are compared with."""
-    return parse(html)
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(host, *x) for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True) for x in surroundings(parse(html or ""))]
+        hosts, *hashes = zip(*rows) if rows else ((), (), ())
+        columns = [pa.array(hosts, pa.string()), *(pa.array(np.array(h, np.uint64).view(np.int64)) for h in hashes)]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "element", "article"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last, template = None, frozenset()
     for batch in batches:
         texts = []
-        for html, others in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+        for i, (host, html) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+            if host != last:
+                last, template = host, frozenset(x % 2**64 for x in batch.column(4)[i].as_py() or ())
             page = parse(html or "")
-            texts.append(main_text(page, template_elements(page, [parse_once(o) for o in others or [] if o])))
+            same = {id(e) for e, element, *_ in layout(page)[0] if element in template} if template else set()
+            texts.append(main_text(page, same))
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -183,15 +185,13 @@ def page_texts(pages: DataFrame) -> DataFrame:
     without a host share the host ''. NULL and empty pages have no text. Each row stands
     for itself, so repeated rows and NULL ids stay as they are.
 
-    The pages to compare with are drawn by a hash of their ids, so a host of any size
-    has REFERENCES. They are broadcast if they take at most MAX_BROADCAST_BYTES.
+    The template elements of all hosts are broadcast if they are at most MAX_BROADCAST_ELEMENTS.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    drawn = [F.min_by("page_id", F.xxhash64(F.lit(k), "page_id")) for k in range(REFERENCES)]
-    chosen = checkpointed(pages.groupBy("host").agg(F.array_distinct(F.array(*drawn)).alias("ids")).select("host", F.explode("ids").alias("page_id")))
-    few = F.broadcast(chosen) if chosen.count() <= MAX_BROADCAST_IDS else chosen
-    references = checkpointed(pages.join(few, ["host", "page_id"]).groupBy("host").agg(F.collect_set("html").alias("others")))
-    n_bytes = references.agg(F.sum(F.octet_length(F.array_join("others", "")))).first()[0] or 0
-    side = F.broadcast(references) if n_bytes <= MAX_BROADCAST_BYTES else references
-    return pages.join(side, "host", "left").select("page_id", "url", "html", "others").mapInArrow(_extract, SCHEMA)
+    pages = pages.select("page_id", "url", host.alias("host"), "html")
+    seen = pages.select("host", "html").mapInArrow(_surroundings, "host string, element long, article long")
+    articles = seen.groupBy("host", "element").agg(F.min("article").alias("a"), F.max("article").alias("b"))
+    template = checkpointed(articles.where("a != b").groupBy("host").agg(F.collect_list("element").alias("template")))
+    n_elements = template.agg(F.sum(F.size("template"))).first()[0] or 0
+    side = F.broadcast(template) if n_elements <= MAX_BROADCAST_ELEMENTS else template
+    return pages.join(side, "host", "left").select("page_id", "url", "host", "html", "template").mapInArrow(_extract, SCHEMA)

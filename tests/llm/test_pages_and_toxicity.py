@@ -36,6 +36,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert [r["text"] for r in got.collect()] == ["Same text"] * 5
 
 
+def test_template_is_what_recurs_around_different_articles(spark):
+    """Made-up pages: copies of an article with other adverts, and a rare layout with constant text between its neighbours."""
+    long = lambda i: f"Article {i} tells of {i} " * 9
+    copy = lambda i: f"<article><h1>News</h1><div><p>{long('x')}</div></article><div>Buy {i}</div>"
+    rare = lambda i: f"<div>{long(i)}</div><div>Read our rules</div><div>{long(-i)}</div>"
+    html = [copy(i) for i in range(20)] + [f"<article><p>{long(i)}</article>" for i in range(20, 58)] + [rare(58), rare(59)]
+    rows = [(i, f"http://a.example/{i}", h) for i, h in enumerate(html)]
+    got = {r["page_id"]: r["text"] for r in pages.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"News\n{long('x').strip()}" for i in range(20)} | {i: long(i).strip() for i in range(20, 58)}
+    assert got == want | {i: f"{long(i).strip()}\n{long(-i).strip()}" for i in (58, 59)}
+
+
 def test_toxicity_on_texts_held_out(spark):
     """Made-up texts, toxic if they hold one of two invented insults."""
     draw = random.Random(1)
