@@ -19,6 +19,8 @@ from courtstat.llm.text import id_key, packed
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 1, 4, 6, 7, 8))
 LEAST_SCORE = 10
 COST_OF_CHANGE = 4
+#: So many changed words in so many are allowed where an item is compared as a whole.
+CHANGES, CHANGES_IN = 2, 15
 PART_WORDS = 256
 BLOCK_WORDS = 500_000
 
@@ -67,8 +69,10 @@ def item_parts(benchmark: DataFrame) -> DataFrame:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_key, item_key, score, doc_start, item_start): one row per document and item that share a passage.
 
-    `score` is the best run of words that agree, at least LEAST_SCORE; the starts are
-    word positions of the compared stretch. Case and punctuation don't count. Repeated
+    `score` is the best run of words that agree. It is at least LEAST_SCORE, or else the
+    whole item is there with at most CHANGES in CHANGES_IN words changed, as short items
+    can't reach that score. Items of fewer words than a seed spans match nothing. The
+    starts are word positions of the compared stretch. Case and punctuation don't count. Repeated
     rows of an id are one document or item. NULL, empty and shorter texts match
     nothing, and neither does anything with an empty table.
 
@@ -108,9 +112,14 @@ def _overlaps(docs: DataFrame, parts: DataFrame) -> DataFrame:
         "part_start",
     )
     same = F.transform("stretch", lambda w, i: F.coalesce(w == F.get("item", i + F.col("skip")), F.lit(False)))
-    return aligned.select(
-        "doc_key", "item_key", best_run(same).alias("score"), "doc_start", (F.col("part_start") + F.col("skip")).alias("item_start")
-    ).where(F.col("score") >= LEAST_SCORE)
+    changed = F.size("item") - F.size(F.filter("same", lambda equal: equal))
+    whole = changed * CHANGES_IN <= F.size("item") * CHANGES
+    return (
+        aligned.withColumn("same", same)
+        .select("*", best_run(F.col("same")).alias("score"), whole.alias("whole"))
+        .where((F.col("score") >= LEAST_SCORE) | F.col("whole"))
+        .select("doc_key", "item_key", "score", "doc_start", (F.col("part_start") + F.col("skip")).alias("item_start"))
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
