@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstat.llm.text import id_key, packed
+from courtstat.llm.text import id_key, packed, row_key
 
 #: Offsets of the words that count. Either mask alone finds any two changed words in fifteen.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 1, 4, 6, 7, 8))
@@ -123,6 +123,8 @@ def _overlaps(docs: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, all columns kept."""
-    leaked = benchmark_overlaps(docs, benchmark).select("doc_key").distinct()
-    return packed(docs).join(leaked, "doc_key", "left_anti").select("row.*")
+    """The documents that share no passage with the benchmark, all columns kept. Rows without an id are judged by their texts."""
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+    leaked = benchmark_overlaps(keyed, benchmark).select("doc_key").distinct()
+    rows = packed(docs).withColumn("doc_key", row_key(F.col("row.doc_id"), F.col("text")))
+    return rows.join(leaked, "doc_key", "left_anti").select("row.*")

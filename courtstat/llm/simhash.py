@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtstat.llm.graph import components
-from courtstat.llm.text import NO_ID, id_key, packed
+from courtstat.llm.text import NO_ID, id_key, packed, row_key
 from courtstat.sources.tables import checkpointed
 
 SHINGLE_WORDS = 3
@@ -97,7 +97,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """The documents, all columns kept, with one of each group of near copies: the one with the smallest id.
 
     Repeated rows of the same id are one document and stay together.
+    Rows without an id are one document only if their texts are equal.
     """
-    per_doc = checkpointed(fingerprints(docs, shingle_words))
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+    per_doc = checkpointed(fingerprints(keyed, shingle_words))
     copies = _groups(per_doc).where("doc_key != component").select("doc_key").distinct()
-    return packed(docs).join(copies, "doc_key", "left_anti").select("row.*")
+    rows = packed(docs).withColumn("doc_key", row_key(F.col("row.doc_id"), F.col("text")))
+    return rows.join(copies, "doc_key", "left_anti").select("row.*")

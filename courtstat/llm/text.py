@@ -27,6 +27,12 @@ def id_key(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """The id as a key that is never NULL: rows without an id are told apart by their text, and come after all others."""
+    by_text = F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return F.coalesce(doc_id.cast("long"), by_text)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Documents as (row, doc_key, text): `row` holds all columns, so none of them can clash with a helper column."""
     return docs.select(
