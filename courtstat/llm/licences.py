@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences in plain form by identifier: lower case, words and version numbers only.
+#: Known sentences in plain form by identifier: lower case, words and version numbers only, cut where _END cuts.
 SENTENCES = {
     "apache-named": "licensed under the apache license version 2.0",
     "apache-grant": "licensed under the apache license version 2.0 the license",
@@ -30,23 +30,48 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "gpl3-named": "this work is licensed under the gnu general public license version 3",
     "gpl2-named": "this work is licensed under the gnu general public license version 2",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gnu-free": "this program is free software",
+    "gnu-hope": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gnu-even": "without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "lgpl2.1-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2.1 of the license or at your option any later version",
+    "lgpl3-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    "agpl3-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "later-2": "either version 2 of the license or at your option any later version",
+    "later-2.1": "either version 2.1 of the license or at your option any later version",
+    "later-3": "either version 3 of the license or at your option any later version",
+    "epl2": "this program and the accompanying materials are made available under the terms of the eclipse public license 2.0 which is available at https www eclipse org legal epl 2.0",
+    "epl2-with": "this program and the accompanying materials are made available under the terms of the eclipse public license v 2.0 which accompanies this distribution and is available at https www eclipse org legal epl 2.0",
+    "epl1-with": "this program and the accompanying materials are made available under the terms of the eclipse public license v 1.0 which accompanies this distribution and is available at http www eclipse org legal epl v 10 html",
     "cc-by": "licensed under cc by 4.0",
     "cc-by-sa": "licensed under cc by sa 4.0",
     "cc-by-nc": "licensed under cc by nc 4.0",
     "mpl-named": "this source code form is subject to the terms of the mozilla public license v. 2.0",
 }
 
+#: GNU licences that allow later versions, and the identifiers of their terms: one sentence, or two if a semicolon parts them.
+GNU = tuple(
+    (f"{name}-{version}{'' if '.' in version else '.0'}-or-later", terms)
+    for name, version in (("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3"))
+    for terms in ((f"{name.lower()}{version}-terms",), (f"{name.lower()}-terms", f"later-{version}"))
+)
+
 #: Licences and the identifiers that state them, in order; other sentences may lie between. Longer rules come first.
 RULES = (
     ("Apache-2.0", ("apache-grant", "apache-comply", "apache-copy", "apache-as-is", "apache-see")),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
+    *((licence, ("gnu-free", *terms, "gnu-hope", "gnu-even")) for licence, terms in GNU),
+    *GNU,
     ("Apache-2.0", ("apache-grant", "apache-comply")),
     ("ISC", ("isc-grant",)),
     ("Apache-2.0", ("apache-named",)),
@@ -58,6 +83,9 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("MPL-2.0", ("mpl-named",)),
+    ("EPL-2.0", ("epl2",)),
+    ("EPL-2.0", ("epl2-with",)),
+    ("EPL-1.0", ("epl1-with",)),
 )
 
 #: A rule's sentences may be at most so many known sentences apart.
@@ -65,9 +93,14 @@ FURTHEST = 3
 SCHEMA = "doc_id long, licences array<struct<licence:string,start:int,end:int>>"
 
 _IDENTIFIER = {text: name for name, text in SENTENCES.items()}
+#: Words that differ between copies of a sentence, and what known sentences have instead.
+_VARIANTS = (
+    (re.compile(r"^this (?:file|library|software) is (?=free software$|distributed in the hope)"), "this program is "),
+    (re.compile(r"^neither the names? of .* may be used to endorse"), "neither the name of the copyright holder nor the names of its contributors may be used to endorse"),
+)
 _WORD = re.compile(r"[a-z]+(?:\.(?= [0-9]))?|[0-9]+(?:\.[0-9]+)*")
 #: What every known sentence has; a text without any of these needs no look at its sentences.
-_HINT = re.compile("licen|permi|redistribut|warrant|copyright", re.IGNORECASE)
+_HINT = re.compile("licen|permi|redistribut|warrant|copyright|free software", re.IGNORECASE)
 #: A sentence ends at a mark before white space, a colon or semicolon, or an empty line; lines are wrapped.
 _END = re.compile(r"(?<!\bv)[.;:!?](?=[\s\"')*#$%&!]|$)|\n\s*\n")
 _LINE_END = re.compile(r"(?=\n)")
@@ -75,7 +108,10 @@ _LETTER = re.compile("[A-Za-z]")
 
 
 def plain(sentence: str) -> str:
-    return " ".join(_WORD.findall(sentence.lower()))
+    found = " ".join(_WORD.findall(sentence.lower()))
+    for variant, usual in _VARIANTS:
+        found = variant.sub(usual, found)
+    return found
 
 
 def known_sentences(text: str) -> list[tuple[str, int, int]]:
