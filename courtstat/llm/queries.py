@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtstat.llm import decontaminate, licences, lines, packing, pages, passages, private_data, quality, simhash, toxicity
+from courtstat.llm import (
+    decontaminate,
+    licences,
+    lines,
+    manifest,
+    packing,
+    pages,
+    passages,
+    private_data,
+    quality,
+    quality_classifier,
+    resampling,
+    simhash,
+    toxicity,
+)
 from courtstat.llm.text import NO_ID
 from courtstat.sources.tables import read_table
 
@@ -87,3 +101,44 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's hash, its proof and the roots above it, and whether the proof holds.
+
+    As a trial of the check, the length of every seventh document or so is changed after
+    the manifest was made; its proof must then fail.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    hashed = lambda n_chars: manifest.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    found = F.when(changed, hashed(F.col("n_chars") + 1))
+    leaves = docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"), hashed(F.col("n_chars")).alias("leaf"), F.struct("doc_id", found.alias("found")).alias("item")
+    )
+    proofs = manifest.manifest(leaves).select(
+        "item.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("item.found", "leaf"), F.col("path")).alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of 5% of the documents, those that read most like the benchmark, with every document's weight and score."""
+    return resampling.resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document. A fifth of the documents is held out from training, to measure accuracy on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return quality_classifier.quality_scores(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= quality_classifier.THRESHOLD).cast("int").alias("predicted"),
+    )
