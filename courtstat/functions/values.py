@@ -6,6 +6,8 @@ code generation and behave the same with ANSI mode on or off.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,6 +73,12 @@ def iso_date(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def date_in(c: str | Column, formats: Sequence[str]) -> Column:
+    """The text as a date in the first of the formats that reads it, else NULL. Month names may have any case."""
+    c = _col(c)
+    return F.coalesce(*(F.try_to_date(F.initcap(c) if "MMM" in f else c, f) for f in formats))
+
+
 def game_date(c: str | Column) -> Column:
     """A game date written as yyyy-MM-dd or as 'MMM dd, yyyy', else NULL."""
     c = _col(c)
@@ -108,6 +116,11 @@ def season_label(start_year: str | Column) -> Column:
     )
 
 
+def short_season(c: str | Column) -> Column:
+    """'2021-2022' as '2021-22'; other texts unchanged."""
+    return F.regexp_replace(_col(c), "^([0-9]{4})-[0-9]{2}([0-9]{2})$", "$1-$2")
+
+
 def whole_dollars(c: str | Column) -> Column:
     """'$12,460,030' or '12460030' as a whole number; NULL for 'N/A' and the like."""
     c = _col(c)

@@ -12,9 +12,9 @@ from courtstat.schema import (
     SEASON_KEYS,
     SHOOTING_SHARES,
     STAT_TOTALS,
+    TOTALS_SCHEMA,
     TS_INPUTS,
     empty_table,
-    totals_fields,
     warn,
 )
 
@@ -41,7 +41,7 @@ def guard_missing_keys(df: DataFrame) -> DataFrame | None:
     if not missing:
         return None
     warn(f"player-season totals not computed: missing key column(s) {', '.join(missing)}")
-    return empty_table(df.sparkSession, totals_fields())
+    return empty_table(df.sparkSession, TOTALS_SCHEMA)
 
 
 def player_season_totals(typed: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ fuses with the scan in a single code-generated stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from courtstat.functions.values import iso_date, read_number, safe_ratio
+from courtstat.functions.values import date_in, read_number, safe_ratio
 from courtstat.schema import BOX_SCORE_COLUMNS, STAT_COLUMNS, has_columns, warn
 
 
@@ -21,11 +23,11 @@ def cast_numeric(df: DataFrame, columns: list[str] = STAT_COLUMNS) -> DataFrame:
     return df.withColumns({c: read_number(c) for c in present}) if present else df
 
 
-def parse_game_date(df: DataFrame) -> DataFrame:
-    """Append GAME_DATE_CONV, the ISO game date (NULL when not yyyy-MM-dd)."""
+def parse_game_date(df: DataFrame, formats: Sequence[str] = ("yyyy-MM-dd",)) -> DataFrame:
+    """Append GAME_DATE_CONV, the game date in the first format that reads it, else NULL."""
     if not has_columns(df, ["GAME_DATE"], "GAME_DATE_CONV"):
         return df
-    return df.withColumn("GAME_DATE_CONV", iso_date("GAME_DATE"))
+    return df.withColumn("GAME_DATE_CONV", date_in("GAME_DATE", formats))
 
 
 def game_fg_pct(df: DataFrame) -> DataFrame:
@@ -35,9 +37,9 @@ def game_fg_pct(df: DataFrame) -> DataFrame:
     return df.withColumn("FG_PCT_CALC", safe_ratio("FGM", "FGA"))
 
 
-def clean_box_scores(raw: DataFrame) -> DataFrame:
+def clean_box_scores(raw: DataFrame, date_formats: Sequence[str] = ("yyyy-MM-dd",)) -> DataFrame:
     """Typed box scores: 20 stats as doubles, parsed date, recomputed FG share."""
-    return raw.transform(cast_numeric).transform(parse_game_date).transform(game_fg_pct)
+    return raw.transform(cast_numeric).transform(parse_game_date, date_formats).transform(game_fg_pct)
 
 
 def dedup_box_scores(raw: DataFrame) -> DataFrame:

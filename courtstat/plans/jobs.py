@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtstat.operators import corrections
 from courtstat.operators.analysis import player_season_analysis
 from courtstat.operators.clean import clean_box_scores
+from courtstat.plans.dashboard import refresh_dashboard
+from courtstat.plans.register import NameRegister, with_namesakes
 from courtstat.schema import BOX_SCORE_COLUMNS, SEASON_KEYS, warn
 from courtstat.sources import feed
 from courtstat.sources.csv import ingest_box_scores
 from courtstat.sources.sinks import overwrite_partitions, parquet_overwrite, register_table, sql_query
-from courtstat.sources.tables import box_score_lines, box_scores, checkpointed, work_area
+from courtstat.sources.tables import box_score_lines, box_scores, checkpointed, salaries, work_area
 
 # ---------------------------------------------------------------- season job
 
@@ -264,10 +267,14 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.redelivered_files(box_score_lines(spark, data_dir))
 
 
-
 def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_duplicate_lines(box_score_lines(spark, data_dir))
 
+
+def stat_corrections_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.stat_corrections_log(box_score_lines(spark, data_dir))
+
+
 def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quarantined_lines(feed.latest_deliveries(box_score_lines(spark, data_dir)))
 
@@ -331,3 +338,18 @@ def season_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_season_partitioned(spark, path, columns)
 
 
+def player_name_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A register of the names in box scores and salaries, then also those that the feed brings."""
+    register = NameRegister(work_area(spark, "names"))
+    known, paid = box_scores(spark, data_dir), salaries(spark, data_dir)
+    register.add(known.select("PLAYER_NAME").union(paid.select("player_name")))
+    delivered = feed_ingest_job(spark, data_dir)
+    register.add(delivered.select("PLAYER_NAME"))
+    columns = ["PLAYER_NAME", "GAME_DATE", "Team"]
+    return with_namesakes(register.read(spark), known.select(*columns).union(delivered.select(*columns)))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the season table and builds the dashboard's table from it."""
+    publish_season_table_query(spark, data_dir)
+    return refresh_dashboard(spark, "player_season_analysis", work_area(spark, "dashboard") + "/table", "player_dashboard")

@@ -431,6 +431,63 @@ FEED_DUPLICATE_LINES_SQL = (
     "FROM box_score_lines GROUP BY ALL HAVING count(*) >= 2"
 )
 
+_GAME_ROWS = (
+    f"game_rows AS (SELECT * REPLACE ({padded('Game_ID')} AS Game_ID) FROM (SELECT DISTINCT * FROM box_scores) "
+    "WHERE Game_ID IS NOT NULL AND Team IS NOT NULL)"
+)
+
+_LOADS = ["PTS", "FGA", "FTA", "REB", "AST"]
+
+TEAM_LOAD_SHARES_SQL = (
+    f"WITH {_GAME_ROWS}, "
+    "team_sums AS (SELECT Game_ID, Team, " + ", ".join(f"sum({num(c)}) AS t_{c}" for c in _LOADS) + " FROM game_rows GROUP BY ALL), "
+    "own AS (SELECT PLAYER_NAME, Season, count(DISTINCT Game_ID) AS games, "
+    + ", ".join(f"sum({num(c)}) AS {c}" for c in _LOADS)
+    + " FROM game_rows WHERE PLAYER_NAME IS NOT NULL AND Season IS NOT NULL GROUP BY ALL), "
+    "theirs AS (SELECT PLAYER_NAME, Season, " + ", ".join(f"sum(t_{c}) AS t_{c}" for c in _LOADS)
+    + " FROM (SELECT DISTINCT PLAYER_NAME, Season, Game_ID, Team FROM game_rows) JOIN team_sums USING (Game_ID, Team) GROUP BY ALL) "
+    "SELECT PLAYER_NAME, Season, games, "
+    f"{ratio('PTS', 't_PTS')} AS points_share, "
+    f"{ratio('FGA + CAST(0.44 AS DOUBLE) * FTA', 't_FGA + CAST(0.44 AS DOUBLE) * t_FTA')} AS shots_share, "
+    f"{ratio('REB', 't_REB')} AS rebounds_share, {ratio('AST', 't_AST')} AS assists_share "
+    "FROM own JOIN theirs USING (PLAYER_NAME, Season)"
+)
+
+PLAYER_ABSENCE_IMPACT_SQL = (
+    f"WITH {_GAME_ROWS}, "
+    f"sides AS (SELECT Game_ID, Team, sum({num('PTS')}) AS points FROM game_rows GROUP BY ALL), "
+    f"dated AS (SELECT Game_ID, min({any_date('GAME_DATE')}) AS date, "
+    "min(regexp_replace(Season, '^([0-9]{4})-[0-9]{2}([0-9]{2})$', '\\1-\\2')) AS Season FROM game_rows GROUP BY Game_ID), "
+    "whole AS (SELECT Game_ID FROM sides GROUP BY Game_ID HAVING count(*) = 2 AND count(points) = 2), "
+    "games AS (SELECT a.Game_ID, a.Team, d.Season, d.date, a.points - b.points AS margin FROM sides a "
+    "JOIN sides b ON a.Game_ID = b.Game_ID AND a.Team <> b.Team JOIN dated d ON d.Game_ID = a.Game_ID "
+    "WHERE a.Game_ID IN (FROM whole) AND d.date IS NOT NULL AND d.Season IS NOT NULL), "
+    "played AS (SELECT DISTINCT PLAYER_NAME, g.* FROM game_rows r JOIN games g USING (Game_ID, Team) "
+    "WHERE PLAYER_NAME IS NOT NULL AND regexp_matches(MIN, '[1-9]')), "
+    "spans AS (SELECT PLAYER_NAME, Season, Team, count(*) AS games_played, avg(margin) AS margin_played, "
+    "min(date) AS first, max(date) AS last FROM played GROUP BY ALL), "
+    "missed AS (SELECT s.PLAYER_NAME, s.Season, s.Team, count(*) AS games_missed, avg(g.margin) AS margin_missed FROM spans s "
+    "JOIN games g ON g.Season = s.Season AND g.Team = s.Team AND g.date BETWEEN s.first AND s.last "
+    "ANTI JOIN played p ON p.PLAYER_NAME = s.PLAYER_NAME AND p.Game_ID = g.Game_ID AND p.Team = g.Team GROUP BY ALL) "
+    "SELECT PLAYER_NAME, Season, Team, games_played, coalesce(games_missed, 0) AS games_missed, margin_played, margin_missed, "
+    "margin_played - margin_missed AS margin_change FROM spans LEFT JOIN missed USING (PLAYER_NAME, Season, Team)"
+)
+
+
+def _place(metric: str) -> str:
+    greater = f"(SELECT count(*) FROM psa b WHERE b.Season IS NOT DISTINCT FROM a.Season AND b.GamesPlayed >= 1 AND b.{metric} > a.{metric})"
+    return f"CASE WHEN GamesPlayed >= 1 AND {metric} IS NOT NULL THEN 1 + {greater} END AS {metric}_RANK"
+
+
+DASHBOARD_REFRESH_SQL = (
+    f"WITH {ANALYSIS_CTE} SELECT PLAYER_NAME, Season, GamesPlayed, PPG, RPG, APG, TS_PCT, "
+    + ", ".join(_place(m) for m in ("PPG", "RPG", "APG"))
+    + ", row_number() OVER career AS career_season, PPG - lag(PPG) OVER career AS PPG_CHANGE, "
+    "TS_PCT - lag(TS_PCT) OVER career AS TS_PCT_CHANGE FROM psa a "
+    "WINDOW career AS (PARTITION BY PLAYER_NAME ORDER BY Season NULLS FIRST)"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> SQL over views named box_scores, box_score_lines, salaries."""
     return {
@@ -474,4 +531,7 @@ def oracle_queries() -> dict[str, str]:
         "feed_file_lateness": FEED_FILE_LATENESS_SQL,
         "redelivered_files": REDELIVERED_FILES_SQL,
         "feed_duplicate_lines": FEED_DUPLICATE_LINES_SQL,
+        "team_load_shares": TEAM_LOAD_SHARES_SQL,
+        "player_absence_impact": PLAYER_ABSENCE_IMPACT_SQL,
+        "dashboard_refresh": DASHBOARD_REFRESH_SQL,
     }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtstat.functions.values import padded_game_id
 from courtstat.operators import analysis as A
-from courtstat.operators import approx, gamelog, games, models, quality, salary, seasons, similarity
+from courtstat.operators import approx, forecast, gamelog, games, impact, models, quality, restatement, salary, seasons, similarity
 from courtstat.operators.clean import clean_box_scores as _clean
 from courtstat.operators.clean import dedup_box_scores as _dedup
 from courtstat.sources.tables import box_scores, checkpointed, salaries
@@ -234,3 +234,23 @@ def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that lost their leading zeros are padded first, so that a game's rows stay together."""
     rows = _dedup(box_scores(spark, data_dir)).withColumn("Game_ID", padded_game_id("Game_ID"))
     return games.team_season_records(games.team_game_totals(rows))
+
+
+def team_load_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact.team_load_shares(_dedup(box_scores(spark, data_dir)))
+
+
+def player_absence_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The de-duplicated rows are written once, in the columns that games and players both need."""
+    columns = ["Game_ID", "GAME_DATE", "Season", "Team", "PLAYER_NAME", "MIN", "PTS"]
+    return impact.player_absence_impact(checkpointed(_dedup(box_scores(spark, data_dir)).select(*columns)))
+
+
+def season_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement.season_restatement(box_scores(spark, data_dir))
+
+
+def next_season_scoring_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for the current season, 2021-22. The player-season table is written once, as fitting reads it too."""
+    columns = ["PLAYER_NAME", "Season", "GamesPlayed", "PPG"]
+    return forecast.next_season_scoring_forecast(checkpointed(_analysis(spark, data_dir).select(*columns)), "2021-22")

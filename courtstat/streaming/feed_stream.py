@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtstat.functions.values import read_number
 from courtstat.operators.analysis import player_season_analysis
-from courtstat.schema import ANALYSIS_COLUMNS, BOX_SCORE_COLUMNS, SEASON_KEYS
+from courtstat.schema import ANALYSIS_COLUMNS, BOX_SCORE_COLUMNS, SEASON_KEYS, empty_box_scores
 from courtstat.sources import feed
 from courtstat.sources.sinks import overwrite_partitions
 
@@ -88,6 +88,11 @@ DELIVERY_SCHEMA = T.StructType(
 )
 
 
+ROWS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in BOX_SCORE_COLUMNS] + LINES_SCHEMA.fields[:3] + DELIVERY_SCHEMA.fields[2:]
+)
+
+
 def _latest(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("file_name").agg(
         F.max_by(F.struct("received_at", "batch"), F.struct("received_at", "batch")).alias("_d")
@@ -115,7 +120,7 @@ def _season_batch(store: SeasonStreamStore):
         overwrite_partitions(rows, store.rows, ["batch"])
 
         # Player-seasons touched by the new rows or by the rows they replace.
-        all_rows = spark.read.parquet(store.rows)
+        all_rows = _read_or_empty(spark, store.rows, ROWS_SCHEMA)
         replaced = before.join(new_deliveries.select("file_name"), "file_name", "left_semi")
         touched = (
             all_rows.join(
@@ -170,7 +175,9 @@ def start_season_totals_stream(
 
 def current_season_totals(spark: SparkSession, store: SeasonStreamStore) -> DataFrame:
     """The latest changelog row of each player-season, deleted ones left out."""
-    changes = spark.read.parquet(store.changes)
+    table = player_season_analysis(empty_box_scores(spark)).schema.fields
+    more = [T.StructField("deleted", T.BooleanType()), T.StructField("batch", T.StringType())]
+    changes = _read_or_empty(spark, store.changes, T.StructType(table + more))
     w = Window.partitionBy(*SEASON_KEYS).orderBy(F.col("batch").desc())
     latest = changes.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return latest.where(~F.col("deleted")).select(*ANALYSIS_COLUMNS)
@@ -209,10 +216,12 @@ def start_team_points_stream(
     event-time watermark of `days` days: Spark drops rows of a later batch
     whose game date falls behind the newest game date seen so far by more than
     that.  State is aggregated per (delivery, team) in update mode; each
-    batch's updated rows go to a sink folder keyed by batch id.
+    batch's updated rows go to a sink folder keyed by batch id.  Lines that are
+    no rows count for no team but keep their delivery in the state, so one
+    without any valid row still moves the watermark and replaces its earlier copy.
     """
     lines = read_feed_stream(spark, source, files_per_batch)
-    rows = feed.feed_rows(lines).withColumn(
+    rows = feed.split_lines(lines).withColumn(
         "event_time", feed.delivery_game_date("file_name").cast("timestamp")
     )
     per_team = (
@@ -220,7 +229,7 @@ def start_team_points_stream(
         .groupBy("file_name", "received_at", "event_time", "Team")
         .agg(
             F.sum(read_number("PTS")).alias("points"),
-            F.count(F.lit(1)).alias("players"),
+            F.count(F.when(F.col("_kind") == "row", F.lit(1))).alias("players"),
         )
     )
 
