@@ -54,6 +54,7 @@ SENTENCES = {
     "cc-by": "licensed under cc by 4.0",
     "cc-by-sa": "licensed under cc by sa 4.0",
     "cc-by-nc": "licensed under cc by nc 4.0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "mpl-named": "this source code form is subject to the terms of the mozilla public license v. 2.0",
 }
 
@@ -64,6 +65,40 @@ GNU = tuple(
     for terms in ((f"{name.lower()}{version}-terms",), (f"{name.lower()}-terms", f"later-{version}"))
 )
 
+#: Names in running text by licence, without the words "license" and "version".
+NAMES = {
+    "MIT": ("mit",),
+    "ISC": ("isc",),
+    "Unlicense": ("unlicense",),
+    "Apache-2.0": ("apache 2.0", "apache software 2.0"),
+    "BSD-2-Clause": ("bsd 2 clause", "2 clause bsd", "simplified bsd"),
+    "BSD-3-Clause": ("bsd 3 clause", "3 clause bsd", "new bsd"),
+    "MPL-2.0": ("mozilla public 2.0", "mpl 2.0"),
+    "EPL-2.0": ("eclipse public 2.0", "epl 2.0"),
+    "GPL-2.0-only": ("gnu general public 2", "gnu gpl 2", "gpl 2", "gpl 2.0"),
+    "GPL-3.0-only": ("gnu general public 3", "gnu gpl 3", "gpl 3", "gpl 3.0"),
+    "GPL-2.0-or-later": ("gnu general public 2 or later", "gpl 2 or later", "gpl 2.0 or later"),
+    "GPL-3.0-or-later": ("gnu general public 3 or later", "gpl 3 or later", "gpl 3.0 or later"),
+    "LGPL-2.1-only": ("gnu lesser general public 2.1", "lgpl 2.1"),
+    "LGPL-3.0-only": ("gnu lesser general public 3", "lgpl 3", "lgpl 3.0"),
+    "AGPL-3.0-only": ("gnu affero general public 3", "agpl 3", "agpl 3.0"),
+    "CC0-1.0": ("cc 0 1.0", "cc 0 1.0 universal", "creative commons zero 1.0 universal"),
+    "CC-BY-4.0": ("cc by 4.0", "creative commons attribution 4.0 international"),
+    "CC-BY-SA-4.0": ("cc by sa 4.0", "creative commons attribution sharealike 4.0 international"),
+    "CC-BY-NC-4.0": ("cc by nc 4.0", "creative commons attribution noncommercial 4.0 international"),
+    "CC-BY-ND-4.0": ("cc by nd 4.0", "creative commons attribution noderivatives 4.0 international"),
+}
+
+#: The first two lines of licence texts that begin with a title and a version.
+HEADS = {
+    "Apache-2.0": ("apache license", "version 2.0 january 2004"),
+    "GPL-2.0-only": ("gnu general public license", "version 2 june 1991"),
+    "GPL-3.0-only": ("gnu general public license", "version 3 29 june 2007"),
+    "LGPL-2.1-only": ("gnu lesser general public license", "version 2.1 february 1999"),
+    "LGPL-3.0-only": ("gnu lesser general public license", "version 3 29 june 2007"),
+    "AGPL-3.0-only": ("gnu affero general public license", "version 3 19 november 2007"),
+}
+
 #: Licences and the identifiers that state them, in order; other sentences may lie between. Longer rules come first.
 RULES = (
     ("Apache-2.0", ("apache-grant", "apache-comply", "apache-copy", "apache-as-is", "apache-see")),
@@ -86,13 +121,24 @@ RULES = (
     ("EPL-2.0", ("epl2",)),
     ("EPL-2.0", ("epl2-with",)),
     ("EPL-1.0", ("epl1-with",)),
+    ("Unlicense", ("unlicense",)),
+    *HEADS.items(),
+    *((licence, (licence,)) for licence in NAMES),
 )
 
 #: A rule's sentences may be at most so many known sentences apart.
 FURTHEST = 3
 SCHEMA = "doc_id long, licences array<struct<licence:string,start:int,end:int>>"
 
-_IDENTIFIER = {text: name for name, text in SENTENCES.items()}
+#: Sentences stand for their identifiers, heads for themselves, and names for their licence.
+_IDENTIFIER = {text: name for name, text in SENTENCES.items()} | {line: line for head in HEADS.values() for line in head}
+_LICENCE = {name: licence for licence, names in NAMES.items() for name in names}
+#: The name in "licensed under ..." and the like, and after an SPDX mark.
+_NAMED = re.compile(
+    r"(?:(?:this|the|our|all) [a-z ]{1,60}(?:is|are) )?(?:made )?(?:licensed|released|distributed|published|available) under (?:the terms of )?(?:the |an? )?"
+    r"(?P<name>.+?)(?: see .*)?|spdx license identifier (?P<spdx>.+)"
+)
+_NO_NAME = re.compile(r"\b(?:license|licence|version|v|the)\b ?")
 #: Words that differ between copies of a sentence, and what known sentences have instead.
 _VARIANTS = (
     (re.compile(r"^this (?:file|library|software) is (?=free software$|distributed in the hope)"), "this program is "),
@@ -100,9 +146,9 @@ _VARIANTS = (
 )
 _WORD = re.compile(r"[a-z]+(?:\.(?= [0-9]))?|[0-9]+(?:\.[0-9]+)*")
 #: What every known sentence has; a text without any of these needs no look at its sentences.
-_HINT = re.compile("licen|permi|redistribut|warrant|copyright|free software", re.IGNORECASE)
+_HINT = re.compile("licen|permi|redistribut|warrant|copyright|free software|free and unencumbered|under .*(?:gpl|cc|mpl|epl)|version [0-9.]+, [0-9a-z]", re.IGNORECASE)
 #: A sentence ends at a mark before white space, a colon or semicolon, or an empty line; lines are wrapped.
-_END = re.compile(r"(?<!\bv)[.;:!?](?=[\s\"')*#$%&!]|$)|\n\s*\n")
+_END = re.compile(r"(?<!\bv)(?<!Identifier)[.;:!?](?=[\s\"')*#$%&!]|$)|\n\s*\n")
 _LINE_END = re.compile(r"(?=\n)")
 _LETTER = re.compile("[A-Za-z]")
 
@@ -114,6 +160,15 @@ def plain(sentence: str) -> str:
     return found
 
 
+def identifier(sentence: str) -> str | None:
+    """What a sentence says about licences: the identifier of a known one, or the licence that it names."""
+    found = plain(sentence)
+    if found in _IDENTIFIER:
+        return _IDENTIFIER[found]
+    named = _NAMED.fullmatch(found)
+    return _LICENCE.get(_NO_NAME.sub("", named["name"] or named["spdx"]).removesuffix(" only").strip()) if named else None
+
+
 def known_sentences(text: str) -> list[tuple[str, int, int]]:
     """(identifier, start, end) of the known sentences of a text, in order. Wrapped and single lines are both tried."""
     found = {}
@@ -121,7 +176,7 @@ def known_sentences(text: str) -> list[tuple[str, int, int]]:
         for ends in (_END, _LINE_END):
             start = 0
             for end in [*(m.end() for m in ends.finditer(text)), len(text)]:
-                if _HINT.search(text, start, end) and (name := _IDENTIFIER.get(plain(text[start:end]))):
+                if _HINT.search(text, start, end) and (name := identifier(text[start:end])):
                     found.setdefault((name, _LETTER.search(text, start).start()), end)
                 start = end
     return sorted(((name, start, end) for (name, start), end in found.items()), key=lambda x: x[1:])
@@ -129,39 +184,37 @@ def known_sentences(text: str) -> list[tuple[str, int, int]]:
 
 def match_rules(sentences: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """(licence, start, end) for every rule that finds its identifiers; each sentence counts for one rule."""
-    free, found = list(range(len(sentences))), []
+    places: dict[str, list[int]] = {}
+    for i, (name, _, _) in enumerate(sentences):
+        places.setdefault(name, []).append(i)
+    taken, found = set(), []
     for licence, wanted in RULES:
-        at = 0
-        while at < len(free):
-            used = _in_order(sentences, free[at:], wanted)
+        for first in places.get(wanted[0], ()):
+            used = _in_order(sentences, taken, first, wanted)
             if used:
-                found.append((licence, sentences[used[0]][1], sentences[used[-1]][2]))
-                free = [i for i in free if i not in used]
-            else:
-                at += 1
+                found.append((licence, sentences[first][1], sentences[used[-1]][2]))
+                taken.update(used)
     return sorted(found, key=lambda x: x[1:])
 
 
-def _in_order(sentences: list[tuple[str, int, int]], free: list[int], wanted: tuple[str, ...]) -> list[int]:
-    """The positions of the wanted identifiers from the first free sentence on, or nothing."""
+def _in_order(sentences: list[tuple[str, int, int]], taken: set[int], first: int, wanted: tuple[str, ...]) -> list[int]:
+    """The positions of the wanted identifiers from `first` on, none of them taken and each close to the last; or nothing."""
     used: list[int] = []
-    for i in free:
-        if used and i - used[-1] > FURTHEST:
-            return []
-        if sentences[i][0] == wanted[len(used)]:
-            used.append(i)
-            if len(used) == len(wanted):
-                return used
+    at = first
+    while at < len(sentences) and len(used) < len(wanted) and (not used or at - used[-1] <= FURTHEST):
+        if at not in taken and sentences[at][0] == wanted[len(used)]:
+            used.append(at)
         elif not used:
             return []
-    return []
+        at += 1
+    return used if len(used) == len(wanted) else []
 
 
 def licences(docs: DataFrame) -> DataFrame:
     """(doc_id, licences): for each row the licences it states, with start and end in code points.
 
     NULL and empty texts state none. Each row stands for itself, so repeated rows and
-    NULL ids stay as they are.
+    NULL ids stay as they are. An empty table gives none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtstat.llm.text import let, packed
+from courtstat.llm.text import last_where, let, packed
 from courtstat.sources.tables import checkpointed, work_area
 
 SHORTEST_KEY = 10
@@ -98,7 +98,7 @@ def drop_seen_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     bounds = docs.agg(F.percentile_approx("doc_key", ends, F.lit(10_000))).first()[0] or []
     number = reduce(lambda a, b: a + b, ((F.col("doc_key") > b).cast("int") for b in bounds), F.lit(0))
     seen = checkpointed(
-        docs.select("doc_key", F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line"))
+        docs.select("doc_key", F.explode(_hashes(F.col("text"))).alias("line"))
         .where("line IS NOT NULL")
         .groupBy(number.alias("batch"), "line.line_hash", "line.line_check")
         .agg(F.min("doc_key").alias("owner"))
@@ -106,11 +106,12 @@ def drop_seen_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     runs = LineRuns(work_area(spark, "lines"))
     for k in range(batches):
         runs = runs.add(seen.where(F.col("batch") == k).drop("batch"))
-    owned = runs.read(spark).groupBy(F.col("owner").alias("doc_key")).agg(F.collect_list("line_hash").alias("owned"))
+    owned = runs.read(spark).groupBy(F.col("owner").alias("doc_key")).agg(F.sort_array(F.collect_list("line_hash")).alias("owned"))
 
     lines = F.arrays_zip(F.split("text", "\n").alias("line"), _hashes(F.col("text")).alias("hashes"))
-    mine = F.coalesce("owned", F.array().cast("array<bigint>"))
-    kept = F.filter(lines, lambda x: x["hashes"].isNull() | F.array_contains(mine, x["hashes"][LINE[0]]))
+    mine = F.col("owned")
+    own = lambda line: F.coalesce(last_where(mine, lambda h: h <= line) == line, F.lit(False))
+    kept = F.filter(lines, lambda x: x["hashes"].isNull() | own(x["hashes"][LINE[0]]))
     return (
         docs.join(owned, "doc_key", "left")
         .select("row", "doc_key", F.size(F.split("text", "\n")).alias("n_lines"), F.transform(kept, lambda x: x["line"]).alias("kept"))

@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtstat.llm.text import last_where, let, sums_before
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
 
@@ -45,20 +47,23 @@ def matches(text: Column, kind: str) -> Column:
     """All matches of a kind as (start, kind, end, value, before), in code points, the end exclusive."""
     pattern = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(ARRAY).alias("spans"))
-
-    def add(a: Column, x: Column) -> Column:
-        begin = a["at"] + F.length(x["gap"])
-        end = begin + F.length(x["value"])
-        before = F.right(x["gap"], F.lit(CONTEXT))
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x["value"].alias("value"), before.alias("before")
+    pieces = F.filter(F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value")), lambda x: x["value"].isNotNull())
+
+    def placed(pieces: Column) -> Column:
+        before = sums_before(F.transform(pieces, lambda x: F.length(x["gap"]) + F.length(x["value"])))
+        return F.transform(F.arrays_zip(pieces.alias("piece"), before.alias("at")), lambda x: span(x["piece"], x["at"]))
+
+    def span(piece: Column, at: Column) -> Column:
+        begin = at + F.length(piece["gap"])
+        return F.struct(
+            begin.alias("start"),
+            F.lit(KINDS.index(kind)).alias("kind"),
+            (begin + F.length(piece["value"])).alias("end"),
+            piece["value"].alias("value"),
+            F.right(piece["gap"], F.lit(CONTEXT)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(a["spans"], F.array(span)).alias("spans"))
 
-    whole = F.aggregate(F.filter(pieces, lambda x: x["value"].isNotNull()), start, add, lambda a: a["spans"])
-    return F.when(text.rlike(NEEDS[kind]), whole).otherwise(F.array().cast(ARRAY))
+    return F.when(text.rlike(NEEDS[kind]), let(pieces, placed)).otherwise(F.array().cast(ARRAY))
 
 
 def _digits(value: Column) -> Column:
@@ -88,8 +93,15 @@ def rule_spans(text: Column) -> Column:
 
 def candidates(text: Column, known: Column) -> Column:
     """Long runs of letters and digits that overlap no known span."""
-    apart = lambda c: ~F.exists(known, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    return F.filter(matches(text, "secret"), apart)
+    def apart(spans: Column, c: Column) -> Column:
+        return F.coalesce(last_where(spans, lambda s: s["start"] < c["end"])["end"] <= c["start"], F.lit(True))
+
+    found = matches(text, "secret")
+    for kind in range(len(VALID)):
+        # Spans of one kind lie in order and apart, so the last one to start before a run's end decides.
+        own = F.filter(known, lambda s, kind=kind: s["kind"] == kind)
+        found = let(F.struct(found.alias("runs"), own.alias("own")), lambda x: F.filter(x["runs"], lambda c: apart(x["own"], c)))
+    return found
 
 
 def votes(span: Span) -> list[Column]:

@@ -70,6 +70,7 @@ def private_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *(of(kind).alias(f"n_{kind}") for kind in ruled),
         F.sha2(private_data.listed(by_rule), 256).alias("base_sha256"),
         private_data.listed(F.col("spans")).alias("spans"),
+        of("secret").alias("n_secret"),
     )
 
 
