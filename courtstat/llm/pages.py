@@ -1,15 +1,17 @@
 """The main text of web pages, found by comparing pages of the same host.
 
-Pages of a host share a template. An element belongs to it if its text recurs in the
-same place of the layout around different articles; all pages of the host are counted.
-The main text is in the article or main element that holds most of the rest.
+Pages of a host share templates. Each page is reduced to its layout, a tree in which
+siblings with the same name are one place. The layouts of a host are aligned with its
+most common one by simple tree matching, so that a place has the same identity on all
+pages. What stays constant there around many different articles belongs to the template;
+what varies was filled in. The main text is in the article or main elements that hold
+most of the rest.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import numpy as np
@@ -18,180 +20,261 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstat.sources.tables import checkpointed
+from courtstat.llm.ranking import stored
 
+#: Text is template if at least so many different articles have it in one place, and this part of all that have the place.
+FEWEST_ARTICLES = 3
+TEMPLATE_PART = 0.5
 #: Strings at least this part as long as a page's longest tell its article from others; adverts are shorter.
 TELLING_PART = 0.25
-MAX_BROADCAST_ELEMENTS = 4_000_000
-SCHEMA = "page_id long, url string, text string"
+#: Elements further down share the place of the last one above.
+DEEPEST_PLACE = 40
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SECTIONS = {"article", "body", "center", "div", "html", "main", "section", "table", "tbody", "td", "tr"}
 PROSE = {"address", "blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "th", "thead", "ul"}
 BLOCKS = SECTIONS | PROSE | {"aside", "footer", "form", "header", "hr", "nav"}
-#: Elements that never hold main text, and words in class, id and role that say the same of others.
+MAIN = ("article", "main")
+#: Elements that never hold main text.
 ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "script", "select", "style", "svg", "template", "textarea"}
+#: A class, id or role says the same if it has one of the first words, and of others only the second ones.
 ASIDE_WORDS = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split())
+PLAIN_WORDS = set("area articles bar block bottom box button buttons consent container form global header icons inner item items left links list main page policy posts primary right secondary section signup site slot text thread top unit wrap wrapper".split())
 CLOSED_BY_ITSELF = {"li", "dt", "dd", "td", "th", "tr", "option"}
 
+PAGE = (
+    "page_id long, url string, host string, layout long, article long, labels array<string>, parents array<int>, "
+    "nodes array<struct<parent:int,place:int,text:long,article:long>>, pieces array<struct<line:int,node:int,text:string>>"
+)
+TEXT = "page_id long, url string, text string"
 
-@dataclass
-class Element:
-    tag: str
-    label: str = ""
-    aside: bool = False
-    parts: list[Element | str] = field(default_factory=list)
 
+def is_aside(names: str) -> bool:
+    """Whether one of the names in a class, id or role marks what stands beside the main text."""
+    parts = (set(re.findall("[a-z]+", name)) for name in names.lower().split())
+    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS for words in parts)
 
-class _Builder(HTMLParser):
-    """Builds the tree, closing what the page leaves open."""
 
-    def __init__(self) -> None:
+class Page(HTMLParser):
+    """A page as flat lists, closing what it leaves open.
+
+    `nodes` are its blocks as [parent, place in the layout, whether its name marks it as an aside], and
+    `pieces` its strings as (line, node, text). The layout is in `labels` and `parents`.
+    """
+
+    def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("html")]
+        self.labels, self.parents, self.nodes, self.pieces = ["html"], [-1], [[-1, 0, False]], []
+        self._places: dict[tuple[int, str], int] = {}
+        self._open: list[tuple[str, int, int, bool]] = [("html", 0, 0, False)]
+        self._line = 0
+        self.feed(html)
+        self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and any(e.tag == tag for e in self.open):
+        if tag in ("html", "body") and any(x[0] == tag for x in self._open[:3]):
             return
         if tag in BLOCKS:
             self._close("p")
         if tag in CLOSED_BY_ITSELF:
             self._close(tag, within={"ul", "ol", "dl", "table", "select"})
-        about = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        words = set(re.split(r"[^a-z]+", about))
-        heading = tag == "header" and not any(e.tag in ("article", "main") for e in self.open)
-        element = Element(tag, f"{tag} {about}", tag in ASIDE or heading or bool(words & ASIDE_WORDS and tag not in ("html", "body", "article", "main")))
-        self.open[-1].parts.append(element)
-        if tag not in VOID:
-            self.open.append(element)
+        if tag in BLOCKS or tag == "br":
+            self._new_line(tag)
+        if tag in VOID:
+            return
+        _, node, depth, skipped = self._open[-1]
+        skipped = skipped or tag in ASIDE or (tag == "header" and not any(x[0] in MAIN for x in self._open))
+        about = "" if skipped else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        named = bool(about) and tag not in ("html", "body", *MAIN) and is_aside(about)
+        if not skipped and (tag in BLOCKS or named):
+            self.nodes.append([node, self._place(self.nodes[node][1], tag, attrs, depth), named])
+            node, depth = len(self.nodes) - 1, depth + 1
+        self._open.append((tag, node, depth, skipped))
+
+    def _place(self, parent: int, tag: str, attrs: list[tuple[str, str | None]], depth: int) -> int:
+        if depth >= DEEPEST_PLACE:
+            return parent
+        classes = re.sub("[^a-z ]+", "", (dict(attrs).get("class") or "").lower())
+        label = f"{tag} {' '.join(classes.split())}".strip()
+        if (parent, label) not in self._places:
+            self._places[parent, label] = len(self.labels)
+            self.labels.append(label)
+            self.parents.append(parent)
+        return self._places[parent, label]
+
+    def _new_line(self, tag: str) -> None:
+        if tag == "br":
+            self.handle_data(" ")
+        else:
+            self._line += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in BLOCKS:
+            self._new_line(tag)
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].parts.append(data)
+        _, node, _, skipped = self._open[-1]
+        if not skipped:
+            self.pieces.append((self._line, node, data))
 
     def _close(self, tag: str, within: set[str] = frozenset({"article", "div", "main", "section", "table", "td"})) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
+        for i in range(len(self._open) - 1, 0, -1):
+            if self._open[i][0] == tag:
+                del self._open[i:]
                 return
-            if self.open[i].tag in within and tag not in SECTIONS:
+            if self._open[i][0] in within and tag not in SECTIONS:
                 return
 
 
-def parse(html: str) -> Element:
-    builder = _Builder()
-    builder.feed(html)
-    builder.close()
-    return builder.open[0]
-
+def _summed(values: list[int], nodes: list) -> list[int]:
+    """The sum over each node and all below it; parents come before their children."""
+    values = values.copy()
+    for i in range(len(nodes) - 1, 0, -1):
+        values[nodes[i][0]] += values[i]
+    return values
 
-def layout(page: Element) -> tuple[list[tuple[Element, int, int, int]], list[str]]:
-    """(element, hash of its place and text, first string, end) of a page's sections, and the page's strings."""
-    found, strings = [], []
 
-    def walk(e: Element, place: int) -> None:
-        place, first = xxhash.xxh64_intdigest(e.label, place), len(strings)
-        for p in e.parts:
-            if not isinstance(p, str):
-                if not p.aside:
-                    walk(p, place)
-            elif text := " ".join(p.split()):
-                strings.append(text)
-        if e.tag in BLOCKS - PROSE and len(strings) > first:
-            found.append((e, xxhash.xxh64_intdigest("\n".join(strings[first:]), place), first, len(strings)))
+def described(html: str) -> tuple[int, int, list[str], list[int], list[dict], list[dict]]:
+    """(layout, article, labels, parents, nodes, pieces) of a page, as in PAGE.
 
-    walk(page, 0)
-    return found, strings
+    A node's `text` stands for its strings, and its `article` for the long strings around
+    it; 0 if there are none. Blocks that only their names mark as asides are left out,
+    unless they hold most of the page.
+    """
+    page = Page(html)
+    sizes, hashes, telling = ([0] * len(page.nodes) for _ in range(3))
+    strings = [" ".join(text.split()) for _, _, text in page.pieces]
+    least = TELLING_PART * max(map(len, strings), default=0)
+    for (_, node, _), text in zip(page.pieces, strings, strict=True):
+        if text:
+            value = xxhash.xxh64_intdigest(text)
+            sizes[node] += len(text)
+            hashes[node] += value
+            telling[node] += value if len(text) >= least else 0
+    sizes, hashes, telling = (_summed(x, page.nodes) for x in (sizes, hashes, telling))
+    left_out = [False] * len(page.nodes)
+    for i, (parent, _, named) in enumerate(page.nodes):
+        left_out[i] = i > 0 and left_out[parent] or named and 2 * sizes[i] <= sizes[0]
+    signed = lambda x: (x + 2**63) % 2**64 - 2**63
+    nodes = [
+        {"parent": parent, "place": place, "text": signed(hashes[i]) if sizes[i] else 0, "article": signed(telling[0] - telling[i])}
+        for i, (parent, place, _) in enumerate(page.nodes)
+    ]
+    pieces = [{"line": line, "node": node, "text": text} for line, node, text in page.pieces if not left_out[node]]
+    layout = signed(xxhash.xxh64_intdigest("\n".join(f"{p} {label}" for p, label in zip(page.parents, page.labels, strict=True))))
+    return layout, signed(telling[0]), page.labels, page.parents, nodes, pieces
+
+
+def aligned(a: tuple[list[str], list[int]], b: tuple[list[str], list[int]]) -> dict[int, int]:
+    """Simple tree matching of two layouts (labels, parents): the places of `a` with their partners in `b`.
+
+    Partners have the same label and partners for parents, and children pair up in order.
+    Siblings have different labels, so each has one possible partner, and only the order
+    is left to choose: that which pairs most places below.
+    """
+    below = []
+    for labels, parents in (a, b):
+        children: list[dict[str, int]] = [{} for _ in labels]
+        for i, parent in enumerate(parents[1:], 1):
+            children[parent][labels[i]] = i
+        below.append(children)
+
+    def match(x: int, y: int) -> dict[int, int]:
+        ys = below[1][y]
+        best: list[tuple[int, dict[int, int]]] = []
+        for label, child in below[0][x].items():
+            if label in ys:
+                own = match(child, ys[label])
+                before = max((found for last, found in best if last < ys[label]), key=len, default={})
+                best.append((ys[label], before | own))
+        return {x: y} | max((found for _, found in best), key=len, default={})
+
+    return match(0, 0) if a[0][0] == b[0][0] else {}
+
+
+def main_text(labels: list[str], nodes: list[dict], pieces: list[dict], template: set[tuple[int, int]]) -> str:
+    """The lines of the article or main elements with most of the text that isn't template, or else of the page."""
+    top, gone, groups = [-1] * len(nodes), [False] * len(nodes), {}
+    for i, node in enumerate(nodes):
+        parent = node["parent"]
+        gone[i] = i > 0 and gone[parent] or (node["place"], node["text"]) in template
+        top[i] = top[parent] if i else -1
+        if top[i] < 0 and labels[node["place"]].split(" ")[0] in MAIN:
+            top[i] = parent  # neighbours belong together
+    left = [p for p in pieces if not gone[p["node"]]]
+    for p in left:
+        groups[top[p["node"]]] = groups.get(top[p["node"]], 0) + len(p["text"].strip())
+    best = max((t for t in groups if t >= 0 and groups[t]), key=groups.get, default=None)
+    lines: dict[int, list[str]] = {}
+    for p in left:
+        if best is None or top[p["node"]] == best:
+            lines.setdefault(p["line"], []).append(p["text"])
+    return "\n".join(line for parts in lines.values() if (line := " ".join("".join(parts).split())))
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    int_list, long = pa.list_(pa.int32()), pa.int64()
+    node = pa.struct([("parent", pa.int32()), ("place", pa.int32()), ("text", long), ("article", long)])
+    piece = pa.struct([("line", pa.int32()), ("node", pa.int32()), ("text", pa.string())])
+    kinds = [long, long, pa.list_(pa.string()), int_list, pa.list_(node), pa.list_(piece)]
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            some = batch.slice(start, 500)
+            found = zip(*(described(html or "") for html in some.column(3).to_pylist()), strict=True)
+            columns = [*some.columns[:3], *(pa.array(c, k) for c, k in zip(found, kinds, strict=True))]
+            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in PAGE.split(", ")])
 
 
-def surroundings(page: Element) -> Iterator[tuple[int, int]]:
-    """(element, article) hashes: each section of a page, and the long strings around it. Those without any are left out."""
-    found, strings = layout(page)
-    least = TELLING_PART * max(map(len, strings), default=0)
-    sums = [0]
-    for s in strings:
-        sums.append(sums[-1] + (xxhash.xxh64_intdigest(s) if len(s) >= least else 0))
-    for _, element, first, end in found:
-        if article := sums[-1] - sums[end] + sums[first]:
-            yield element, article % 2**64
-
-
-def main_text(page: Element, template: set[int]) -> str:
-    """The blocks of the article or main elements with most of the filled-in text, or else of the page, joined by line ends."""
-
-    def filled(e: Element) -> int:
-        return 0 if e.aside or id(e) in template else sum(len(p) if isinstance(p, str) else filled(p) for p in e.parts)
-
-    def named(e: Element) -> Iterator[list[Element]]:
-        """The outermost article and main elements; those with the same parent belong together."""
-        inner = [p for p in e.parts if not isinstance(p, str) and not p.aside]
-        if together := [p for p in inner if p.tag in ("article", "main")]:
-            yield together
-        for p in inner:
-            if p.tag not in ("article", "main"):
-                yield from named(p)
-
-    tops = max(named(page), key=lambda es: sum(map(filled, es)), default=[page])
-    blocks = [[]]
-
-    def walk(e: Element) -> None:
-        for p in e.parts:
-            if isinstance(p, str):
-                blocks[-1].append(p)
-            elif p.tag == "br":
-                blocks[-1].append(" ")
-            elif not p.aside and id(p) not in template:
-                if p.tag in BLOCKS:
-                    blocks.append([])
-                walk(p)
-                if p.tag in BLOCKS:
-                    blocks.append([])
-
-    for top in tops:
-        walk(top)
-        blocks.append([])
-    lines = (" ".join("".join(b).split()) for b in blocks)
-    return "\n".join(line for line in lines if line)
-
-
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(host, *x) for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True) for x in surroundings(parse(html or ""))]
-        hosts, *hashes = zip(*rows) if rows else ((), (), ())
-        columns = [pa.array(hosts, pa.string()), *(pa.array(np.array(h, np.uint64).view(np.int64)) for h in hashes)]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "element", "article"])
+        slots = []
+        for layout, labels, parents, main, main_labels, main_parents in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            partner = aligned((labels, parents), (main_labels, main_parents))
+            own = lambda i, layout=layout, main=main, partner=partner: f"{main} {partner[i]}" if i in partner else f"{layout} {i}"
+            slots.append(np.array([xxhash.xxh64_intdigest(own(i)) for i in range(len(labels))], np.uint64).view(np.int64))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(slots, pa.list_(pa.int64()))], ["host", "layout", "slots"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last, template = None, frozenset()
     for batch in batches:
-        texts = []
-        for i, (host, html) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
-            if host != last:
-                last, template = host, frozenset(x % 2**64 for x in batch.column(4)[i].as_py() or ())
-            page = parse(html or "")
-            same = {id(e) for e, element, *_ in layout(page)[0] if element in template} if template else set()
-            texts.append(main_text(page, same))
+        rows = zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)
+        texts = [main_text(labels, nodes, pieces, {(t["place"], t["text"]) for t in template or ()}) for labels, nodes, pieces, template in rows]
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
+def templates(pages: DataFrame) -> DataFrame:
+    """(host, layout, template): the constant texts of each layout of the described pages, as (place, text).
+
+    At most two texts can be constant in one place, so a template is never larger than
+    the pages that have it, however many there are.
+    """
+    layouts = pages.groupBy("host", "layout").agg(F.count("*").alias("n"), F.first("labels").alias("labels"), F.first("parents").alias("parents"))
+    common = layouts.groupBy("host").agg(F.max_by(F.struct("layout", "labels", "parents"), F.struct("n", "layout")).alias("main"))
+    both = layouts.join(common, "host").select(
+        "host", "layout", "labels", "parents", F.col("main.layout").alias("main"), F.col("main.labels").alias("main_labels"), F.col("main.parents").alias("main_parents")
+    )
+    slots = stored(both.mapInArrow(_align, "host string, layout long, slots array<long>"), "layouts")
+    seen = pages.join(slots, ["host", "layout"]).select("host", "slots", F.col("article").alias("page"), F.inline("nodes"))
+    seen = seen.where("text != 0 AND article != 0").select("host", F.get("slots", F.col("place")).alias("slot"), "text", "article", "page")
+    texts = seen.groupBy("host", "slot", "text").agg(F.count_distinct("article").alias("n")).where(F.col("n") >= FEWEST_ARTICLES)
+    articles = seen.groupBy("host", "slot").agg(F.count_distinct("page").alias("articles"))
+    constant = texts.join(articles, ["host", "slot"]).where(F.col("n") >= TEMPLATE_PART * F.col("articles")).select("host", "slot", "text")
+    places = slots.select("host", "layout", F.posexplode("slots").alias("place", "slot"))
+    return places.join(constant, ["host", "slot"]).groupBy("host", "layout").agg(F.collect_list(F.struct("place", "text")).alias("template"))
+
+
 def page_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text): one row per row of pages (page_id, url, html), the text empty if there is none.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments and markup are
     left out. White space within a block becomes one space; blocks are lines. Pages
     without a host share the host ''. NULL and empty pages have no text. Each row stands
-    for itself, so repeated rows and NULL ids stay as they are.
-
-    The template elements of all hosts are broadcast if they are at most MAX_BROADCAST_ELEMENTS.
+    for itself, so repeated rows and NULL ids stay as they are. An empty table gives none.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    pages = pages.select("page_id", "url", host.alias("host"), "html")
-    seen = pages.select("host", "html").mapInArrow(_surroundings, "host string, element long, article long")
-    articles = seen.groupBy("host", "element").agg(F.min("article").alias("a"), F.max("article").alias("b"))
-    template = checkpointed(articles.where("a != b").groupBy("host").agg(F.collect_list("element").alias("template")))
-    n_elements = template.agg(F.sum(F.size("template"))).first()[0] or 0
-    side = F.broadcast(template) if n_elements <= MAX_BROADCAST_ELEMENTS else template
-    return pages.join(side, "host", "left").select("page_id", "url", "host", "html", "template").mapInArrow(_extract, SCHEMA)
+    rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
+    seen = stored(rows.mapInArrow(_describe, PAGE), "pages")
+    template = stored(templates(seen), "templates")
+    joined = seen.join(template, ["host", "layout"], "left").select("page_id", "url", "labels", "nodes", "pieces", "template")
+    return joined.mapInArrow(_extract, TEXT)
