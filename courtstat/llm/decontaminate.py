@@ -9,10 +9,12 @@ and the document are laid over each other and compared word by word.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtstat.llm.ranking import stored
 from courtstat.llm.text import id_key, packed, row_key
 
 #: Offsets of the words that count. Either mask alone finds any two changed words in fifteen.
@@ -21,6 +23,9 @@ LEAST_SCORE = 10
 COST_OF_CHANGE = 4
 #: So many changed words in so many are allowed where an item is compared as a whole.
 CHANGES, CHANGES_IN = 2, 15
+#: Items shorter than a seed are looked for word for word. Fewer words than these occur by chance.
+FEWEST_WORDS = 5
+SEED_WORDS = max(m[-1] for m in MASKS) + 1
 PART_WORDS = 256
 BLOCK_WORDS = 500_000
 
@@ -36,7 +41,7 @@ def seeds(hashes: Column) -> Column:
     def at(i: Column) -> list[Column]:
         return [F.xxhash64(F.lit(k), *(F.get(hashes, i + o) for o in mask)) for k, mask in enumerate(MASKS)]
 
-    last = F.size(hashes) - max(m[-1] for m in MASKS) - 1
+    last = F.size(hashes) - SEED_WORDS
     positions = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     return F.transform(positions, lambda i: F.struct(i.alias("pos"), F.array(*at(i)).alias("seeds")))
 
@@ -71,8 +76,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `score` is the best run of words that agree. It is at least LEAST_SCORE, or else the
     whole item is there with at most CHANGES in CHANGES_IN words changed, as short items
-    can't reach that score. Items of fewer words than a seed spans match nothing. The
-    starts are word positions of the compared stretch. Case and punctuation don't count. Repeated
+    can't reach that score. Items of FEWEST_WORDS words or more, but fewer than a seed
+    spans, must be there word for word; still shorter ones match nothing. The starts are word positions of the compared stretch. Case and punctuation don't count. Repeated
     rows of an id are one document or item. NULL, empty and shorter texts match
     nothing, and neither does anything with an empty table.
 
@@ -82,13 +87,27 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_words = parts.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = max(1, math.ceil(n_words / BLOCK_WORDS))
     found = [_overlaps(docs, parts.where(F.pmod(F.xxhash64("item_key", "part_start"), F.lit(blocks)) == k)) for k in range(blocks)]
-    all_found = found[0]
-    for more in found[1:]:
-        all_found = all_found.unionByName(more)
+    all_found = reduce(DataFrame.unionByName, [*found, *short_item_overlaps(docs, parts)])
     best = F.max(F.struct("score", "doc_start", "item_start")).alias("best")
     return all_found.groupBy("doc_key", "item_key").agg(best).select("doc_key", "item_key", "best.*")
 
 
+def short_item_overlaps(docs: DataFrame, parts: DataFrame) -> list[DataFrame]:
+    """The same for items of FEWEST_WORDS words or more that are shorter than a seed, one table for each length that occurs."""
+    short = parts.where(F.size("item").between(FEWEST_WORDS, SEED_WORDS - 1)).select("item_key", F.size("item").alias("n"), F.xxhash64("item").alias("whole"))
+    lengths = [r["n"] for r in short.select("n").distinct().collect()]
+    if not lengths:
+        return []
+    short, found = stored(short, "short-items"), []
+    for n in lengths:
+        texts = docs.select(id_key().alias("doc_key"), word_hashes(F.col("text")).alias("words")).where(F.size("words") >= n)
+        stretches = F.transform(F.sequence(F.lit(0), F.size("words") - n), lambda i, n=n: F.xxhash64(F.slice("words", i + 1, n)))
+        places = texts.select("doc_key", F.posexplode(stretches).alias("doc_start", "whole"))
+        hits = places.join(short.where(F.col("n") == n), "whole")
+        found.append(hits.select("doc_key", "item_key", F.lit(n).alias("score"), "doc_start", F.lit(0).alias("item_start")))
+    return found
+
+
 def _overlaps(docs: DataFrame, parts: DataFrame) -> DataFrame:
     known = (
         parts.select("item_key", "part_start", "item", F.inline(seeds(F.col("item"))))

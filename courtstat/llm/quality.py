@@ -13,10 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtstat.llm.ranking import stored
 from courtstat.llm.text import let, packed, words
 
 BUCKETS = 8192
-TRUSTED_DOCUMENTS = 20_000
 #: Trusted text is taken to have so many more n-grams, spread as in the whole corpus.
 PRIOR_NGRAMS = 100
 THRESHOLD = -0.2
@@ -96,22 +96,16 @@ def bucket(*parts: Column) -> Column:
 def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     """For each bucket, log of its share in trusted text over its share in all text; zeros without trusted text.
 
-    All documents are counted. Trusted are those with the quality label 1, of which
-    at most TRUSTED_DOCUMENTS are used, chosen by a hash of their ids.
+    All documents are counted. Trusted are those with the quality label 1. Their ids are
+    written first, so that Spark knows their size and broadcasts them only while it is small.
     """
-    trusted = (
-        labels.where("quality = 1 AND doc_id IS NOT NULL")
-        .select(F.col("doc_id").cast("long").alias("doc_key"))
-        .distinct()
-        .orderBy(F.xxhash64("doc_key"))
-        .limit(TRUSTED_DOCUMENTS)
-        .withColumn("trusted", F.lit(1))
-    )
+    known = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_key"))
+    trusted = stored(known.distinct().withColumn("trusted", F.lit(1)), "trusted")
     token_list = docs.select("doc_key", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
     earlier = F.concat(F.array(F.lit("")), F.slice("tokens", F.lit(1), F.size("tokens") - 1))
     neighbours = F.arrays_zip(earlier.alias("last"), F.col("tokens").alias("token"))
     counts = (
-        token_list.join(F.broadcast(trusted), "doc_key", "left")
+        token_list.join(trusted, "doc_key", "left")
         .select("trusted", F.inline(neighbours))
         .select("trusted", F.xxhash64("last").alias("a"), F.xxhash64("token").alias("b"))
         .select("trusted", F.explode(F.array(bucket(F.col("b")), bucket(F.col("a"), F.col("b")))).alias("bucket"))
