@@ -98,14 +98,16 @@ def short_item_overlaps(docs: DataFrame, parts: DataFrame) -> list[DataFrame]:
     lengths = [r["n"] for r in short.select("n").distinct().collect()]
     if not lengths:
         return []
-    short, found = stored(short, "short-items"), []
-    for n in lengths:
+    short = stored(short, "short-items")
+
+    def of_length(n: int) -> DataFrame:
         texts = docs.select(id_key().alias("doc_key"), word_hashes(F.col("text")).alias("words")).where(F.size("words") >= n)
-        stretches = F.transform(F.sequence(F.lit(0), F.size("words") - n), lambda i, n=n: F.xxhash64(F.slice("words", i + 1, n)))
+        stretches = F.transform(F.sequence(F.lit(0), F.size("words") - n), lambda i: F.xxhash64(F.slice("words", i + 1, n)))
         places = texts.select("doc_key", F.posexplode(stretches).alias("doc_start", "whole"))
         hits = places.join(short.where(F.col("n") == n), "whole")
-        found.append(hits.select("doc_key", "item_key", F.lit(n).alias("score"), "doc_start", F.lit(0).alias("item_start")))
-    return found
+        return hits.select("doc_key", "item_key", F.lit(n).alias("score"), "doc_start", F.lit(0).alias("item_start"))
+
+    return [of_length(n) for n in lengths]
 
 
 def _overlaps(docs: DataFrame, parts: DataFrame) -> DataFrame:

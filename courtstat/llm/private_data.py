@@ -93,15 +93,14 @@ def rule_spans(text: Column) -> Column:
 
 def candidates(text: Column, known: Column) -> Column:
     """Long runs of letters and digits that overlap no known span."""
-    def apart(spans: Column, c: Column) -> Column:
-        return F.coalesce(last_where(spans, lambda s: s["start"] < c["end"])["end"] <= c["start"], F.lit(True))
-
-    found = matches(text, "secret")
-    for kind in range(len(VALID)):
-        # Spans of one kind lie in order and apart, so the last one to start before a run's end decides.
-        own = F.filter(known, lambda s, kind=kind: s["kind"] == kind)
-        found = let(F.struct(found.alias("runs"), own.alias("own")), lambda x: F.filter(x["runs"], lambda c: apart(x["own"], c)))
-    return found
+    def apart(found: Column, kind: int) -> Column:
+        """The runs that no span of a kind overlaps. These lie in order and apart, so the last to start before a run's end decides."""
+        own = F.filter(known, lambda s: s["kind"] == kind)
+        last = lambda x, c: last_where(x["own"], lambda s: s["start"] < c["end"])
+        free = lambda x, c: F.coalesce(last(x, c)["end"] <= c["start"], F.lit(True))
+        return let(F.struct(found.alias("runs"), own.alias("own")), lambda x: F.filter(x["runs"], lambda c: free(x, c)))
+
+    return reduce(apart, range(len(VALID)), matches(text, "secret"))
 
 
 def votes(span: Span) -> list[Column]:
