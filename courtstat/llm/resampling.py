@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstat.llm.ranking import ranked
+from courtstat.llm.ranking import ranked, stored
 from courtstat.llm.spans import crc32s, runs, text_groups
 
 BUCKETS = 10_000
@@ -109,6 +109,6 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = PERCENT, seed:
     noise = (F.conv(F.substring(F.sha2(text, 256), 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
     score = F.col("weight") + F.floor(-1000 * F.log(-F.log(noise)))
     scored = weighed(docs, target).select("*", score.alias("score"), (F.col("n_words") >= FEWEST_WORDS).alias("enough"))
-    placed = ranked(scored, "enough", [F.desc("score"), F.asc_nulls_last("doc_id")])
+    placed = ranked(stored(scored, "weights"), "enough", [F.desc("score"), F.asc_nulls_last("doc_id")])
     drawn = F.col("enough") & (F.col("rank") < F.floor(F.col("size") * percent / 100))
     return placed.select("doc_id", "n_features", "weight", "score", F.when(drawn, F.col("rank") + 1).alias("rank"))
