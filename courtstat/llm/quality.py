@@ -17,6 +17,7 @@ from courtstat.llm.ranking import stored
 from courtstat.llm.text import let, packed, words
 
 BUCKETS = 8192
+MAX_BROADCAST_IDS = 2_000_000
 #: Trusted text is taken to have so many more n-grams, spread as in the whole corpus.
 PRIOR_NGRAMS = 100
 THRESHOLD = -0.2
@@ -96,11 +97,13 @@ def bucket(*parts: Column) -> Column:
 def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     """For each bucket, log of its share in trusted text over its share in all text; zeros without trusted text.
 
-    All documents are counted. Trusted are those with the quality label 1. Their ids are
-    written first, so that Spark knows their size and broadcasts them only while it is small.
+    All documents are counted. Trusted are those with the quality label 1. Up to
+    MAX_BROADCAST_IDS of their ids are sent to every executor; more are joined by shuffle.
     """
     known = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_key"))
     trusted = stored(known.distinct().withColumn("trusted", F.lit(1)), "trusted")
+    if trusted.count() <= MAX_BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
     token_list = docs.select("doc_key", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
     earlier = F.concat(F.array(F.lit("")), F.slice("tokens", F.lit(1), F.size("tokens") - 1))
     neighbours = F.arrays_zip(earlier.alias("last"), F.col("tokens").alias("token"))
