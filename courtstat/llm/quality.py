@@ -28,12 +28,14 @@ REPEAT_WINDOW = 5
 
 def mean_log_ratio(hashes: Column, ratios: Column) -> Column:
     """The mean over a text's tokens of the log ratios of each and of its pair with the one before; 0 without any."""
-    start = F.struct(F.xxhash64(F.lit("")).alias("last"), F.lit(0.0).alias("sum"))
+    none = F.xxhash64(F.lit(""))
 
-    def add(a: Column, h: Column) -> Column:
-        return F.struct(h.alias("last"), (a["sum"] + F.get(ratios, bucket(h)) + F.get(ratios, bucket(a["last"], h))).alias("sum"))
+    def mean(hashes: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(hashes, i - 1), none)
+        both = F.transform(hashes, lambda h, i: F.get(ratios, bucket(h)) + F.get(ratios, bucket(before(i), h)))
+        return F.aggregate(both, F.lit(0.0), lambda a, b: a + b) / F.greatest(F.size(hashes), F.lit(1))
 
-    return let(hashes, lambda h: F.aggregate(h, start, add, lambda a: a["sum"]) / F.greatest(F.size(h), F.lit(1)))
+    return let(hashes, mean)
 
 
 def repeated_words(hashes: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -90,8 +92,8 @@ def tokens(text: Column) -> Column:
 
 
 def bucket(*parts: Column) -> Column:
-    """The bucket of an n-gram, given the hashes of its tokens."""
-    return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    """The bucket of an n-gram, given the hashes of its tokens: the lowest bits, as BUCKETS is a power of two."""
+    return F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
