@@ -46,6 +46,14 @@ def read_number(c: str | Column) -> Column:
     return F.when(plain, F.trim(c).try_cast("double"))
 
 
+def minutes_played(c: str | Column) -> Column:
+    """Minutes written as a number or as minutes:seconds ('9:30' is 9.5), else NULL."""
+    c = _col(c)
+    clock = r"^ *([0-9]+):([0-5]?[0-9]) *$"
+    part = lambda i: F.regexp_extract(c, clock, i).try_cast("double")
+    return F.coalesce(read_number(c), F.when(c.rlike(clock), part(1) + part(2) / F.lit(60.0)))
+
+
 def is_unreadable_number(c: str | Column) -> Column:
     """True for non-NULL text that does not read as a number."""
     c = _col(c)

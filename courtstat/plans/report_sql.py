@@ -488,6 +488,33 @@ DASHBOARD_REFRESH_SQL = (
 )
 
 
+_ONLY = "CASE WHEN min({c}) OVER w = max({c}) OVER w THEN min({c}) OVER w END"
+
+
+def _filled(source: str, column: str, keys: list[str]) -> str:
+    """SQL for: NULLs of a column replaced where the rows with equal, known keys have one value."""
+    known = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return (
+        f"(SELECT * REPLACE (coalesce({column}, CASE WHEN {known} THEN {_ONLY.format(c=column)} END) AS {column}), "
+        f"{column} AS old_{column} FROM {source} WINDOW w AS (PARTITION BY {', '.join(keys)}))"
+    )
+
+
+BOX_SCORE_REPAIR_SQL = (
+    "WITH r AS (SELECT unnamed_index, regexp_replace(Season, '^([0-9]{4})-[0-9]{2}([0-9]{2})$', '\\1-\\2') AS Season, "
+    f"{padded('Game_ID')} AS Game_ID, PLAYER_NAME, Team, MATCHUP, {any_date('GAME_DATE')} AS game_date, WL, "
+    f"coalesce({num('MIN')}, CASE WHEN regexp_matches(MIN, '^ *[0-9]+:[0-5]?[0-9] *$') THEN "
+    "CAST(split_part(MIN, ':', 1) AS DOUBLE) + CAST(split_part(MIN, ':', 2) AS DOUBLE) / 60 END) AS minutes "
+    "FROM (SELECT DISTINCT * FROM box_scores)), "
+    f"a AS {_filled('r', 'Game_ID', ['Team', 'MATCHUP', 'game_date'])}, "
+    f"b AS {_filled('a', 'game_date', ['Game_ID'])}, "
+    f"c AS {_filled('b', 'WL', ['Game_ID', 'Team'])} "
+    "SELECT unnamed_index, Season, Game_ID, PLAYER_NAME, Team, game_date, WL, minutes, list_filter(["
+    + ", ".join(f"CASE WHEN old_{c} IS NULL AND {c} IS NOT NULL THEN '{c}' END" for c in ("Game_ID", "WL", "game_date"))
+    + "], lambda x: x IS NOT NULL) AS repaired FROM c"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> SQL over views named box_scores, box_score_lines, salaries."""
     return {
@@ -534,4 +561,5 @@ def oracle_queries() -> dict[str, str]:
         "team_load_shares": TEAM_LOAD_SHARES_SQL,
         "player_absence_impact": PLAYER_ABSENCE_IMPACT_SQL,
         "dashboard_refresh": DASHBOARD_REFRESH_SQL,
+        "box_score_repair": BOX_SCORE_REPAIR_SQL,
     }

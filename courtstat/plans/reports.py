@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtstat.functions.values import padded_game_id
 from courtstat.operators import analysis as A
-from courtstat.operators import approx, forecast, gamelog, games, impact, models, quality, restatement, salary, seasons, similarity
+from courtstat.operators import approx, careers, forecast, gamelog, games, impact, models, quality, repair, restatement, salary, seasons, similarity
 from courtstat.operators.clean import clean_box_scores as _clean
 from courtstat.operators.clean import dedup_box_scores as _dedup
 from courtstat.sources.tables import box_scores, checkpointed, salaries
@@ -250,6 +250,19 @@ def season_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.season_restatement(box_scores(spark, data_dir))
 
 
+def box_score_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.box_score_repair(_dedup(box_scores(spark, data_dir)))
+
+
+def typical_career_arc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Careers by repaired names and seasons, so that a spelling doesn't end one."""
+    return careers.typical_career_arc(season_restatement(spark, data_dir))
+
+
+def player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.player_identities(box_scores(spark, data_dir))
+
+
 def next_season_scoring_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the current season, 2021-22. The player-season table is written once, as fitting reads it too."""
     columns = ["PLAYER_NAME", "Season", "GamesPlayed", "PPG"]
