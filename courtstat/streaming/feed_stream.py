@@ -33,7 +33,11 @@ LINES_SCHEMA = T.StructType(
 )
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+#: So many waiting files are taken up at once. Each micro-batch has a fixed cost, and one reads what earlier ones stored.
+FILES_PER_BATCH = 1000
+
+
+def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The feed folder as a stream, oldest file first."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
@@ -156,7 +160,7 @@ def _season_batch(store: SeasonStreamStore):
 
 
 def start_season_totals_stream(
-    spark: SparkSession, source: str, store: SeasonStreamStore, files_per_batch: int = 8
+    spark: SparkSession, source: str, store: SeasonStreamStore, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Keep the player-season table of the feed current as deliveries arrive.
 
@@ -208,14 +212,15 @@ def _lateness_delay(days: int) -> str:
 
 
 def start_team_points_stream(
-    spark: SparkSession, source: str, store: TeamPointsStore, days: int = 3, files_per_batch: int = 1
+    spark: SparkSession, source: str, store: TeamPointsStore, days: int = 3, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Daily team points per delivery, dropping deliveries too far behind in game date.
 
     The event time is the delivery's game date (from its file name), with an
     event-time watermark of `days` days: Spark drops rows of a later batch
     whose game date falls behind the newest game date seen so far by more than
-    that.  State is aggregated per (delivery, team) in update mode; each
+    that.  Deliveries that share a batch are told apart when the result is read,
+    so it doesn't depend on how they fell into batches.  State is aggregated per (delivery, team) in update mode; each
     batch's updated rows go to a sink folder keyed by batch id.  Lines that are
     no rows count for no team but keep their delivery in the state, so one
     without any valid row still moves the watermark and replaces its earlier copy.
@@ -234,7 +239,8 @@ def start_team_points_stream(
     )
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(updates.withColumn("batch", F.lit(_batch_id(batch_id))), store.updates, ["batch"])
+        marks = {"allowed_days": F.lit(days), "batch": F.lit(_batch_id(batch_id))}
+        overwrite_partitions(updates.withColumns(marks), store.updates, ["batch"])
 
     # With several stateful operators allowed, Spark filters late rows by the watermark of the batch before.
     several = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -252,10 +258,20 @@ def start_team_points_stream(
 
 
 def current_team_points(spark: SparkSession, store: TeamPointsStore) -> DataFrame:
-    """Per (game_date, Team): points and players of each file's latest accepted delivery."""
+    """Per (game_date, Team): points and players of each file's latest accepted delivery.
+
+    A delivery is accepted unless its game date lies more than the allowed days behind
+    the newest one that arrived strictly earlier.
+    """
     updates = spark.read.parquet(store.updates)
     w = Window.partitionBy("file_name", "received_at", "event_time", "Team").orderBy(F.col("batch").desc())
     latest_values = updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    # One row per moment of arrival, few enough for a single task.
+    earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    moments = updates.groupBy("received_at").agg(F.max("event_time").alias("_date"), F.max("allowed_days").alias("_days"))
+    due = moments.select("received_at", F.date_sub(F.to_date(F.max("_date").over(earlier)), F.col("_days")).alias("_due"))
+    in_time = F.coalesce(F.to_date("event_time") >= F.col("_due"), F.lit(True))
+    latest_values = latest_values.join(due, "received_at").where(in_time)
     newest = latest_values.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
     accepted = latest_values.join(newest, ["file_name", "received_at"], "left_semi")
     return (
