@@ -6,33 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtstat.functions.values import game_date, padded_game_id, read_number, safe_ratio, short_season
+from courtstat.operators.clean import distinct_rows
 
 
-def _identified(distinct_rows: DataFrame) -> DataFrame:
-    """The rows that name a game and a team, with the game id at its full length."""
-    known = distinct_rows.where(F.col("Game_ID").isNotNull() & F.col("Team").isNotNull())
-    return known.withColumn("Game_ID", padded_game_id("Game_ID"))
+def _identified(box_scores: DataFrame, *columns: str, by: tuple[str, ...] = ("game", "Team")) -> DataFrame:
+    """Game_ID at its full length, Team and `columns` of the distinct rows that name both, dealt to tasks by `by`."""
+    known = box_scores.where(F.col("Game_ID").isNotNull() & F.col("Team").isNotNull()).withColumn("game", padded_game_id("Game_ID"))
+    return distinct_rows(known, ["game", "Team", *columns], by=by).withColumnRenamed("game", "Game_ID")
 
 
-def team_load_shares(distinct_rows: DataFrame) -> DataFrame:
+def team_load_shares(box_scores: DataFrame) -> DataFrame:
     """Each player-season's part of the points, shots, rebounds and assists of the teams in the same games.
 
-    Takes box scores without exact repeats. Shots are field-goal attempts plus 0.44
-    free-throw attempts. Player and team figures are both summed per game and team
-    first, so a team's game counts once for a player however many rows name them.
+    Exact repeats count once. Shots are field-goal attempts plus 0.44 free-throw
+    attempts. Player and team figures are both summed per game and team first, so a
+    team's game counts once for a player however many rows name them. A game's rows lie
+    in one task, so only sums over several games move again.
     """
     stats = ("PTS", "FGA", "FTA", "REB", "AST")
     game = ["Game_ID", "Team"]
-    rows = _identified(distinct_rows).select(*game, "PLAYER_NAME", "Season", *(read_number(c).alias(c) for c in stats))
-    by_player = (
-        rows.where(F.col("PLAYER_NAME").isNotNull() & F.col("Season").isNotNull())
-        .groupBy("PLAYER_NAME", "Season", *game)
-        .agg(*(F.sum(c).alias(c) for c in stats))
-    )
-    by_team = rows.groupBy(*game).agg(*(F.sum(c).alias(f"team_{c}") for c in stats))
-    summed = by_player.join(by_team, game).groupBy("PLAYER_NAME", "Season").agg(
-        F.count_distinct("Game_ID").alias("games"), *(F.sum(c).alias(c) for c in [*stats, *(f"team_{c}" for c in stats)])
-    )
+    rows = _identified(box_scores, "PLAYER_NAME", "Season", *stats, by=("game",))
+    by_player = rows.groupBy(*game, "PLAYER_NAME", "Season").agg(*(F.sum(read_number(c)).alias(c) for c in stats))
+    beside = by_player.select("*", *(F.sum(c).over(Window.partitionBy(*game)).alias(f"team_{c}") for c in stats))
+    sums = [F.sum(c).alias(c) for c in [*stats, *(f"team_{c}" for c in stats)]]
+    per_game = beside.where(F.col("PLAYER_NAME").isNotNull() & F.col("Season").isNotNull()).groupBy("Game_ID", "PLAYER_NAME", "Season").agg(*sums)
+    summed = per_game.groupBy("PLAYER_NAME", "Season").agg(F.count("*").alias("games"), *sums)
     shots = lambda side: F.col(f"{side}FGA") + F.lit(0.44) * F.col(f"{side}FTA")
     return summed.select(
         "PLAYER_NAME",
@@ -45,14 +43,13 @@ def team_load_shares(distinct_rows: DataFrame) -> DataFrame:
     )
 
 
-def scored_games(distinct_rows: DataFrame) -> DataFrame:
+def scored_games(identified: DataFrame) -> DataFrame:
     """(Game_ID, Team, Season, date, margin): both sides of every game with two teams, points for each and a date.
 
     A game's season and date are the smallest that its rows give.
     """
     sides = (
-        _identified(distinct_rows)
-        .groupBy("Game_ID", "Team")
+        identified.groupBy("Game_ID", "Team")
         .agg(
             F.sum(read_number("PTS")).alias("points"),
             F.min(game_date("GAME_DATE")).alias("date"),
@@ -74,21 +71,21 @@ def scored_games(distinct_rows: DataFrame) -> DataFrame:
     return sides.select("Game_ID", "Team", "points").join(games, "Game_ID").select("Game_ID", "Team", "Season", "date", margin.alias("margin"))
 
 
-def player_absence_impact(distinct_rows: DataFrame) -> DataFrame:
+def player_absence_impact(box_scores: DataFrame) -> DataFrame:
     """A team's mean margin in the games a player played and in those missed between the first and last of them.
 
-    Takes box scores without exact repeats. Missed games are never listed: a team's
+    Exact repeats count once. Missed games are never listed: a team's
     games and margins are summed up to each date of its season, so what lies between two
     dates is a difference of two sums, less the games played.
     """
-    games = scored_games(distinct_rows).where(F.col("Season").isNotNull())
+    rows = _identified(box_scores, "GAME_DATE", "Season", "PLAYER_NAME", "MIN", "PTS")
+    games = scored_games(rows).where(F.col("Season").isNotNull())
     season = ["Season", "Team"]
     by_date = games.groupBy(*season, "date").agg(F.count("*").alias("n"), F.sum("margin").alias("margin"))
     so_far = Window.partitionBy(*season).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = by_date.select(*season, "date", "n", "margin", F.sum("n").over(so_far).alias("n_to"), F.sum("margin").over(so_far).alias("margin_to"))
     appeared = (
-        _identified(distinct_rows)
-        .where(F.col("PLAYER_NAME").isNotNull() & F.col("MIN").rlike("[1-9]"))
+        rows.where(F.col("PLAYER_NAME").isNotNull() & F.col("MIN").rlike("[1-9]"))
         .select("PLAYER_NAME", "Game_ID", "Team")
         .distinct()
     )
