@@ -13,6 +13,7 @@ from courtstat.schema import BOX_SCORE_COLUMNS, BOX_SCORE_SCHEMA
 #: Reports over distinct rows, and how many columns may move in them.
 REPORTS = {
     "player_stints": 14,
+    "rolling_scoring_average": 14,
     "team_load_shares": 14,
 }
 
