@@ -14,6 +14,7 @@ from courtstat.schema import BOX_SCORE_COLUMNS, BOX_SCORE_SCHEMA
 REPORTS = {
     "player_stints": 14,
     "rolling_scoring_average": 14,
+    "player_game_log": 14,
     "team_load_shares": 14,
 }
 
