@@ -15,6 +15,7 @@ REPORTS = {
     "player_stints": 14,
     "rolling_scoring_average": 14,
     "player_game_log": 14,
+    "career_point_milestones": 14,
     "team_load_shares": 14,
 }
 
