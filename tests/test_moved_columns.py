@@ -17,6 +17,7 @@ REPORTS = {
     "player_game_log": 14,
     "career_point_milestones": 14,
     "team_load_shares": 14,
+    "player_absence_impact": 14,
 }
 
 
