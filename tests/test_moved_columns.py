@@ -16,6 +16,7 @@ REPORTS = {
     "rolling_scoring_average": 14,
     "player_game_log": 14,
     "career_point_milestones": 14,
+    "scoring_streaks": 14,
     "team_load_shares": 14,
     "player_absence_impact": 14,
 }
