@@ -19,6 +19,7 @@ REPORTS = {
     "scoring_streaks": 14,
     "team_load_shares": 14,
     "player_absence_impact": 14,
+    "box_score_repair": 14,
 }
 
 
