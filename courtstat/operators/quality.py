@@ -14,7 +14,8 @@ from courtstat.functions.values import (
     padded_game_id,
     read_number,
 )
-from courtstat.schema import BOX_SCORE_COLUMNS, STAT_COLUMNS
+from courtstat.operators.clean import row_copies
+from courtstat.schema import STAT_COLUMNS
 
 
 def repeated_row_report(box_scores: DataFrame) -> DataFrame:
@@ -23,9 +24,8 @@ def repeated_row_report(box_scores: DataFrame) -> DataFrame:
     Counting copies per distinct row first lets the partial aggregate collapse
     a heavily repeated row on the map side.
     """
-    copies = box_scores.groupBy(*BOX_SCORE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_season = copies.groupBy("Season").agg(
-        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    per_season = row_copies(box_scores, ["Season"]).groupBy("Season").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return per_season.withColumn("extra_copies", F.col("rows") - F.col("distinct_rows"))
 

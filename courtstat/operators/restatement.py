@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtstat.functions.names import person_name
 from courtstat.functions.values import padded_game_id, read_number, safe_ratio, short_season
-from courtstat.schema import BOX_SCORE_COLUMNS
+from courtstat.operators.clean import row_copies
 
 
 def season_restatement(box_scores: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def season_restatement(box_scores: DataFrame) -> DataFrame:
     taken once per distinct name.
     """
     keyed = box_scores.where(F.col("PLAYER_NAME").isNotNull() & F.col("Season").isNotNull())
-    distinct_rows = keyed.groupBy(*BOX_SCORE_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct_rows = row_copies(keyed, ["PLAYER_NAME", "Season", "Game_ID", "PTS"])
     points = read_number("PTS")
     by_game = distinct_rows.groupBy("PLAYER_NAME", "Season", padded_game_id("Game_ID").alias("game")).agg(
         F.sum(points).alias("points"), F.sum(points * F.col("copies")).alias("published")

@@ -20,6 +20,7 @@ REPORTS = {
     "team_load_shares": 14,
     "player_absence_impact": 14,
     "box_score_repair": 14,
+    "season_restatement": 14,
 }
 
 
