@@ -21,6 +21,7 @@ REPORTS = {
     "player_absence_impact": 14,
     "box_score_repair": 14,
     "season_restatement": 14,
+    "typical_career_arc": 14,
 }
 
 
