@@ -22,6 +22,7 @@ REPORTS = {
     "box_score_repair": 14,
     "season_restatement": 14,
     "typical_career_arc": 14,
+    "team_elo_ratings": 14,
 }
 
 
