@@ -23,6 +23,7 @@ REPORTS = {
     "season_restatement": 14,
     "typical_career_arc": 14,
     "team_elo_ratings": 14,
+    "dedup_box_scores": 14,
 }
 
 
