@@ -24,6 +24,7 @@ REPORTS = {
     "typical_career_arc": 14,
     "team_elo_ratings": 14,
     "dedup_box_scores": 14,
+    "team_game_totals": 14,
 }
 
 
