@@ -25,6 +25,7 @@ REPORTS = {
     "team_elo_ratings": 14,
     "dedup_box_scores": 14,
     "team_game_totals": 14,
+    "team_season_records": 14,
 }
 
 
