@@ -26,6 +26,7 @@ REPORTS = {
     "dedup_box_scores": 14,
     "team_game_totals": 14,
     "team_season_records": 14,
+    "wl_score_conflicts": 14,
 }
 
 
