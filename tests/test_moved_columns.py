@@ -30,6 +30,10 @@ REPORTS = {
 }
 
 
+#: Reports on players' games in order, which are dealt to tasks once.
+IN_ORDER = ["rolling_scoring_average"]
+
+
 def _plan(spark, df):
     return df._jdf.queryExecution().executedPlan().toString() + spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
@@ -43,6 +47,13 @@ def test_few_fields_move(spark, data_root, name):
         assert "BroadcastExchange" not in plan
 
 
+@pytest.mark.parametrize("name", IN_ORDER)
+def test_games_move_once(spark, data_root, name):
+    plan = _plan(spark, getattr(reports, name)(spark, str(data_root / "sf0.001")))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len({re.sub(r"#\d+L?", "", fields) for fields in moved if "game_date#" in fields}) == 1
+
+
 def test_rows_are_told_apart_by_every_field(spark):
     # Made-up fields that look alike once joined: control characters, NULL and empty texts.
     fields = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a\x1f", "b"), ("a", "\x1fb"), ("\x1b1", "b"), ("\x1b2", None), (None, None)]
