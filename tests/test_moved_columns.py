@@ -31,7 +31,7 @@ REPORTS = {
 
 
 #: Reports on players' games in order, which are dealt to tasks once.
-IN_ORDER = ["rolling_scoring_average", "player_game_log", "career_point_milestones"]
+IN_ORDER = ["rolling_scoring_average", "player_game_log", "career_point_milestones", "scoring_streaks"]
 
 
 def _plan(spark, df):
