@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 
 import pandas as pd
@@ -205,3 +206,11 @@ def test_partition_overwrite_touches_only_batch_seasons(spark, data_root):
     assert back.columns == typed.columns
     assert back.count() == typed.where(F.col("Season").isNull() | (F.col("Season") != "2021-22")).count() + 5
     assert back.where(F.col("Season").isNull()).count() == typed.where(F.col("Season").isNull()).count()
+
+
+def test_time_grows_with_the_fields_of_a_line(spark):
+    # A made-up line of commas only.
+    lines = spark.range(1).select(F.repeat(F.lit(","), 200_000).alias("line"))
+    start = time.monotonic()
+    assert feed.parse_lines(lines).first()["field_count"] == 200_001
+    assert time.monotonic() - start < 10
