@@ -200,6 +200,20 @@ def test_equal_passages_among_changed_copies(spark):
     assert {k for r in got for k in (r["doc_id"], r["other_id"])} == {k for k, _ in rows}
 
 
+def test_changed_passages_that_the_first_texts_lack(spark):
+    """Made-up families of four: the first two texts have 40 words of a passage each, the others all 60, once with one changed."""
+    draw, rows = random.Random(5), []
+    some = lambda n: [f"{draw.getrandbits(40):x}" for _ in range(n)]
+    for family in range(0, 1000, 10):
+        passage = some(60)
+        changed = [*passage[: (k := draw.randrange(15, 45))], "changed", *passage[k + 1 :]]
+        rows += [(family + i, " ".join(some(30) + t + some(30))) for i, t in enumerate((passage[:40], passage[20:], passage, changed))]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r["doc_id"], r["other_id"]) for r in got if r["doc_id"] < r["other_id"]}
+    assert pairs <= {(family + 2, family + 3) for family in range(0, 1000, 10)}
+    assert len(pairs) >= 90
+
+
 def test_compact_windows():
     draw = np.random.default_rng(0)
     for _ in range(100):
