@@ -214,6 +214,35 @@ def test_changed_passages_that_the_first_texts_lack(spark):
     assert len(pairs) >= 90
 
 
+def test_added_words_in_passages_that_the_first_texts_lack(spark):
+    """Made-up families as above, but the last text has two words more inside the passage."""
+    draw = random.Random(12)
+    some, rows = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)], []
+    for family in range(0, 400, 4):
+        passage = some(60)
+        longer = [*passage[: (k := draw.randrange(15, 45))], "two", "more", *passage[k:]]
+        rows += [(family + i, " ".join(some(30) + t + some(30))) for i, t in enumerate((passage[:40], passage[20:], passage, longer))]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in got if r.doc_id % 4 == 3}) >= 90
+
+
+def test_a_common_phrase_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up texts that have 40 words in common and no passage: at most 22 short frames each, where all pairs would be 19,900."""
+    draw = random.Random(11)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    phrase = some(40)
+    rows = [(i, " ".join(some(60) + phrase + some(60))) for i in range(200)]
+    pairs, compared = [], passages.compared
+
+    def counted(docs, meetings):
+        pairs.append(meetings.select("doc_key", "other_key").distinct().count())
+        return compared(docs, meetings)
+
+    monkeypatch.setattr(passages, "compared", counted)
+    assert passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert 0 < pairs[-1] <= 22 * len(rows)
+
+
 def test_compact_windows():
     draw = np.random.default_rng(0)
     for _ in range(100):
